@@ -10,18 +10,24 @@ callers of the plan functions always pass their own key; the plan functions have
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import date_key, date_parts, date_with_fallback, parse_iso_date
+from starledger.functions.dates import date_key, date_parts, date_with_fallback, parse_iso_date, timestamp_literal
 from starledger.functions.numbers import money_or_zero
 from starledger.functions.privacy import hmac_sha256, mask_middle, surrogate_key
 from starledger.functions.text import account_category, digits_only, transaction_category, trim_spaces
 from starledger.operators import describe, filters
 from starledger.operators.dedup import latest_by_key
-from starledger.plans import cleanse, reports, star
+from starledger.operators.lookup import left_lookup
+from starledger.plans import cleanse, customers, incremental, pipeline, reports, segments, star
 from starledger.plans.cleanse import DEFAULT_ALLOWED_ACCOUNT_TYPES, DEFAULT_RUN_TS
-from starledger.sources import discovery
+from starledger.session import work_dir
+from starledger.sources import discovery, replay
+from starledger.sources.ingest import read_staging
+from starledger.sources.tables import STAGING, TRANSFORMED, TableStore, materialise
 from starledger.sources.feeds import ACCOUNTS, CUSTOMERS, SOURCE_FILE, TRANSACTIONS
 from starledger.sources.snapshot import LANDING_TABLES, read_feed_table, read_listing, read_snapshot_table
 
@@ -368,3 +374,158 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         read_feed_table(spark, folder, "accounts"),
         read_feed_table(spark, folder, "transactions"),
     )
+
+
+# File history
+
+
+def replay_daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.replay_daily_ingest(read_listing(spark, folder))
+
+
+def late_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.late_file_audit(read_listing(spark, folder))
+
+
+# Stored tables
+
+BATCH_SPLIT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+LATER_RUN_TS = DEFAULT_RUN_TS
+
+
+def landed_batches(rows: DataFrame, listing: DataFrame, split: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Feed rows split by when their file landed: before `split`, and the rest. The listing has
+    one row per file, so the lookup is checked for broadcast like any other."""
+    landed = left_lookup(
+        rows, listing.select(F.col("file_name").alias(SOURCE_FILE), "landed_at"), SOURCE_FILE
+    ).where(F.col("landed_at").isNotNull())
+    cut = timestamp_literal(split)
+    early = landed.where(F.col("landed_at") < cut).drop("landed_at")
+    late = landed.where(F.col("landed_at") >= cut).drop("landed_at")
+    return early, late
+
+
+def read_staged_table(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    accounts = read_feed_table(spark, folder, "accounts").where(ACCOUNTS.owns(SOURCE_FILE))
+    staged = accounts.select(
+        *ACCOUNTS.typed_columns(), timestamp_literal(DEFAULT_RUN_TS).alias("ingestion_timestamp"), SOURCE_FILE
+    )
+    store.append(staged, STAGING, ACCOUNTS.staging_table)
+    return describe.row_counts(
+        spark,
+        {
+            ACCOUNTS.staging_table: read_staging(store, ACCOUNTS),
+            TRANSACTIONS.staging_table: read_staging(store, TRANSACTIONS),
+        },
+    )
+
+
+def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    store.overwrite(read_feed_table(spark, folder, "customers"), TRANSFORMED, ACCOUNTS.cleansed_table)
+    store.overwrite(Star(spark, folder).int_accounts, TRANSFORMED, ACCOUNTS.cleansed_table)
+    return store.read(TRANSFORMED, ACCOUNTS.cleansed_table)
+
+
+def overwrite_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    transactions = Star(spark, folder).int_transactions
+    store.overwrite(transactions, TRANSFORMED, TRANSACTIONS.cleansed_table, partition_by=("transaction_date",))
+    december = transactions.where(
+        (F.col("transaction_date") >= F.lit(dt.date(2024, 12, 1))) & (F.col("transaction_date") < F.lit(dt.date(2025, 1, 1)))
+    )
+    store.overwrite(december, TRANSFORMED, TRANSACTIONS.cleansed_table, partition_by=("transaction_date",))
+    stored = pipeline.read_cleansed(store, "transactions")
+    return stored.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def append_merge_schema(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    rows = read_feed_table(spark, folder, "customers").where(CUSTOMERS.owns(SOURCE_FILE))
+    early, late = landed_batches(rows, read_listing(spark, folder), BATCH_SPLIT)
+    first = early.select(*CUSTOMERS.columns, timestamp_literal(BATCH_SPLIT).alias("ingestion_timestamp"), SOURCE_FILE)
+    second = late.select(
+        *CUSTOMERS.columns,
+        timestamp_literal(LATER_RUN_TS).alias("ingestion_timestamp"),
+        SOURCE_FILE,
+        F.lit("2").alias("feed_version"),
+    )
+    store.append(first, STAGING, CUSTOMERS.staging_table)
+    store.append(second, STAGING, CUSTOMERS.staging_table)
+    merged = store.read(STAGING, CUSTOMERS.staging_table, merge_schema=True)
+    return merged.select(*CUSTOMERS.columns, "ingestion_timestamp", SOURCE_FILE, "feed_version")
+
+
+def append_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    rows = read_feed_table(spark, folder, "transactions").where(TRANSACTIONS.owns(SOURCE_FILE))
+    early, late = landed_batches(rows, read_listing(spark, folder), BATCH_SPLIT)
+    for batch in (early, late):
+        store.append(batch, STAGING, TRANSACTIONS.staging_table, partition_by=TRANSACTIONS.partition_columns)
+    schema = rows.schema
+    stored = store.read(STAGING, TRANSACTIONS.staging_table, schema)
+    return stored.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Stage runners
+
+
+def cleanse_all(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    staged = {f: read_feed_table(spark, folder, f) for f in ("customers", "accounts", "transactions")}
+    return pipeline.cleanse_all(store, staged, hmac_key(spark), DEFAULT_RUN_TS)
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    staged = {f: read_feed_table(spark, folder, f) for f in ("customers", "accounts", "transactions")}
+    pipeline.cleanse_all(store, staged, hmac_key(spark), DEFAULT_RUN_TS)
+    return pipeline.build_star_schema(store, DEFAULT_RUN_TS)
+
+
+# Incremental maintenance
+
+UPSERT_SPLIT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+REFRESH_SPLIT = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def upsert_int_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    rows = read_feed_table(spark, folder, "accounts")
+    first, second = landed_batches(rows, read_listing(spark, folder), UPSERT_SPLIT)
+    incremental.upsert_cleansed(store, ACCOUNTS, first, UPSERT_SPLIT)
+    incremental.upsert_cleansed(store, ACCOUNTS, second, DEFAULT_RUN_TS)
+    return pipeline.read_cleansed(store, "accounts")
+
+
+def refresh_fact_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    listing = read_listing(spark, folder)
+    split = {f: landed_batches(read_feed_table(spark, folder, f), listing, REFRESH_SPLIT) for f in ("customers", "accounts", "transactions")}
+    key = hmac_key(spark)
+    incremental.build_from_batch(store, {f: b[0] for f, b in split.items()}, DEFAULT_RUN_TS, key)
+    incremental.refresh_star(store, {f: b[1] for f, b in split.items()}, DEFAULT_RUN_TS, key)
+    return pipeline.read_curated(store, "fact_transactions")
+
+
+# Customer views
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_identity_clusters(Star(spark, folder).dim_customers)
+
+
+def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History built from files landed before mid-year, then merged with the rest."""
+    rows = read_feed_table(spark, folder, "customers")
+    first, second = landed_batches(rows, read_listing(spark, folder), BATCH_SPLIT)
+    history, days = customers.build_scd2_history(first)
+    history, days = materialise(history), materialise(days)
+    merged, _ = customers.merge_scd2_history(history, days, second)
+    return merged
+
+
+def customer_activity_segments(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return segments.customer_activity_segments(s.fact, s.dim_customers)

@@ -2,7 +2,7 @@
 
 Each query's statement lives in `sql/<query>.sql`, beside this module, written against views named
 after the landing tables (`customer_feed`, `account_feed`, `txn_feed`, `feed_files`). A statement
-whose first line is `-- with: star_base` is prefixed with the shared cleansing and star-schema
+whose first line is `-- with: star_base` (or `-- with recursive: star_base`) is prefixed with the shared cleansing and star-schema
 common table expressions of `sql/star_base.sql`. They serve as independent tests of the Spark
 plans; the Spark plans never execute them.
 """
@@ -13,6 +13,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 _BASE_MARK = "-- with: star_base"
+_RECURSIVE_BASE_MARK = "-- with recursive: star_base"
 
 
 def available() -> list[str]:
@@ -21,7 +22,8 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
-    if body.startswith(_BASE_MARK):
-        base = (SQL_DIR / "star_base.sql").read_text()
-        return f"WITH\n{base}\n{body[len(_BASE_MARK):].lstrip()}"
+    for mark, head in ((_BASE_MARK, "WITH"), (_RECURSIVE_BASE_MARK, "WITH RECURSIVE")):
+        if body.startswith(mark):
+            base = (SQL_DIR / "star_base.sql").read_text()
+            return f"{head}\n{base}\n{body[len(mark):].lstrip()}"
     return body
