@@ -20,7 +20,7 @@ from starledger.operators.lookup import DEFAULT_BROADCAST_LIMIT, fits_broadcast,
 from starledger.plans import cleanse, star
 from starledger.plans.cleanse import DEFAULT_ALLOWED_ACCOUNT_TYPES, DEFAULT_RUN_TS
 from starledger.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from starledger.sources.ingest import ingest_all, read_staging
+from starledger.sources.ingest import ingest_all, read_staging, read_staging_raw
 from starledger.sources.tables import CURATED, STAGING, TRANSFORMED, TableStore
 
 REPORT_SCHEMA = StructType(
@@ -143,7 +143,7 @@ def daily_star_refresh(
     """Ingest new landing files, rebuild the cleansed tables from all of staging, and rebuild the
     star schema; report every written table. Rerunning without new files changes nothing."""
     ingest_all(spark, store, landing_dir, run_ts)
-    staged = {f: read_staging(store, feed) for f, feed in (("customers", CUSTOMERS), ("accounts", ACCOUNTS), ("transactions", TRANSACTIONS))}
+    staged = {f.name: read_staging_raw(store, f) for f in (CUSTOMERS, ACCOUNTS, TRANSACTIONS)}
     cleansed = cleanse_all(store, staged, key, run_ts)
     modelled = build_star_schema(store, run_ts)
     return union_reports([staging_report(store), cleansed, modelled])

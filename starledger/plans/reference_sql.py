@@ -16,6 +16,18 @@ _BASE_MARK = "-- with: star_base"
 _RECURSIVE_BASE_MARK = "-- with recursive: star_base"
 
 
+# The landing tables as the shared expressions read them.
+FEED_SOURCES = """customer_src AS (SELECT * FROM customer_feed),
+account_src AS (SELECT * FROM account_feed),
+txn_src AS (SELECT * FROM txn_feed),
+"""
+
+
+def star_base(sources: str = FEED_SOURCES) -> str:
+    """The shared common table expressions, reading the given source expressions."""
+    return sources + (SQL_DIR / "star_base.sql").read_text()
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "star_base")
 
@@ -24,6 +36,5 @@ def reference_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
     for mark, head in ((_BASE_MARK, "WITH"), (_RECURSIVE_BASE_MARK, "WITH RECURSIVE")):
         if body.startswith(mark):
-            base = (SQL_DIR / "star_base.sql").read_text()
-            return f"{head}\n{base}\n{body[len(mark):].lstrip()}"
+            return f"{head}\n{star_base()}\n{body[len(mark):].lstrip()}"
     return body

@@ -9,7 +9,7 @@ cust_surv AS (
       ORDER BY source_file DESC NULLS LAST, customer_id DESC NULLS LAST, first_name DESC NULLS LAST,
                last_name DESC NULLS LAST, date_of_birth DESC NULLS LAST, address DESC NULLS LAST,
                city DESC NULLS LAST, state DESC NULLS LAST, zip DESC NULLS LAST) AS rn
-    FROM customer_feed
+    FROM customer_src
     WHERE starts_with(source_file, 'customers') AND ends_with(source_file, '.csv'))
   WHERE rn = 1
 ),
@@ -39,7 +39,7 @@ acc_surv AS (
       PARTITION BY trim(account_id, ' ')
       ORDER BY source_file DESC NULLS LAST, account_id DESC NULLS LAST, customer_id DESC NULLS LAST,
                account_type DESC NULLS LAST, opening_date DESC NULLS LAST, balance DESC NULLS LAST) AS rn
-    FROM account_feed
+    FROM account_src
     WHERE starts_with(source_file, 'accounts') AND ends_with(source_file, '.csv'))
   WHERE rn = 1
 ),
@@ -67,7 +67,7 @@ txn_surv AS (
       ORDER BY source_file DESC NULLS LAST, transaction_id DESC NULLS LAST, account_id DESC NULLS LAST,
                transaction_date DESC NULLS LAST, transaction_type DESC NULLS LAST, amount DESC NULLS LAST,
                description DESC NULLS LAST) AS rn
-    FROM txn_feed
+    FROM txn_src
     WHERE starts_with(source_file, 'transactions') AND ends_with(source_file, '.csv'))
   WHERE rn = 1
 ),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
@@ -22,6 +22,10 @@ SOURCE_FILE = "source_file"
 LINEAGE_COLUMNS = (INGESTION_TIMESTAMP, SOURCE_FILE)
 
 
+def raw_name(column: str) -> str:
+    return f"raw_{column}"
+
+
 @dataclass(frozen=True)
 class Feed:
     name: str
@@ -64,6 +68,27 @@ class Feed:
         ]
         return StructType(fields)
 
+    @property
+    def typed_fields(self) -> tuple[str, ...]:
+        """Feed columns that staging stores typed rather than as text."""
+        return tuple(c for c in self.columns if not isinstance(self.staged_type(c), StringType))
+
+    @property
+    def stored_staging_schema(self) -> StructType:
+        """Staging schema as stored: the declared columns plus the raw text of each typed field
+        (`raw_<column>`), kept so that cleansing sees exactly what the file said."""
+        extra = [StructField(raw_name(c), StringType(), True) for c in self.typed_fields]
+        return StructType(self.staging_schema.fields + extra)
+
+    def raw_text_columns(self) -> list[Column]:
+        """Raw text of the typed fields, to store beside the typed values."""
+        return [F.col(c).alias(raw_name(c)) for c in self.typed_fields]
+
+    def as_raw_rows(self, stored: DataFrame) -> DataFrame:
+        """Stored staging rows as raw feed rows (all feed columns as text) plus lineage."""
+        cols = [F.col(raw_name(c)).alias(c) if c in self.typed_fields else F.col(c) for c in self.columns]
+        return stored.select(*cols, INGESTION_TIMESTAMP, SOURCE_FILE)
+
     def typed_columns(self) -> list[Column]:
         """Strict typing of raw text columns into the staging schema."""
         out = []
