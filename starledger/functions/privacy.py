@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -50,8 +51,6 @@ def _hmac_expression(c: Column, key: str | bytes) -> Column:
 
 
 def _hmac_arrow(c: Column, key: str | bytes) -> Column:
-    import pandas as pd
-
     k = _key_bytes(key)
 
     @F.pandas_udf(StringType())

@@ -1,20 +1,21 @@
 """Keep one whole row per business key.
 
 The survivor is the row with the greatest ordering tuple, compared field by field with NULL lowest
-and text in binary (code point) order. It is computed as `max(struct(order..., payload...))` per
-key: an aggregate, so Spark combines partially on the map side before the shuffle. A key holding a
-third of all rows (or the NULL key, which forms one group) is reduced to one row per input
-partition before anything moves, and the result does not depend on input order or partitioning.
+and text in binary (code point) order. It is planned as `row_number() == 1` over the key, which
+Spark turns into a `WindowGroupLimit` on both sides of the single shuffle: every input partition
+first keeps only its best row per key, so a key holding a third of all rows (or the NULL key,
+which forms one group) is cut to one row per partition before anything moves. The result does
+not depend on input order or partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_WINNER = "__winner"
+_RANK = "__rank"
 
 
 def latest_by_key(
@@ -29,7 +30,5 @@ def latest_by_key(
     if they are equal in every column, so list all columns in `order` for a deterministic survivor.
     """
     key_col = F.col(key) if isinstance(key, str) else key
-    rest = [c for c in df.columns if c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    winners = df.groupBy(key_col.alias(key_name)).agg(F.max(packed).alias(_WINNER))
-    return winners.select(*[F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns])
+    w = Window.partitionBy(key_col).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)

@@ -15,19 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Catalyst's estimates come from file sizes (compressed), so the limit is kept well below what an
+# executor could hold; adaptive execution still turns a shuffle join into a broadcast when the
+# measured shuffle output turns out small.
+DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
 
 def estimated_size_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of a DataFrame's optimized plan, or None when unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 
 
-def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:
-    size = estimated_size_bytes(df)
+def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT, size_bound: int | None = None) -> bool:
+    """True when the lookup's size bound (given, or Catalyst's estimate) is within `limit`."""
+    size = size_bound if size_bound is not None else estimated_size_bytes(df)
     return size is not None and size <= limit
 
 
@@ -48,12 +52,14 @@ def left_lookup(
     on: str | Sequence[str],
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     hot_keys: Sequence | None = None,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Left equi-join of `probe` to `lookup`, whose key must be unique, so each probe row yields
     exactly one output row. NULL keys never match. The join strategy depends on the checked size
-    of `lookup` and on `hot_keys` (values of a single-column key)."""
+    of `lookup` (`size_bound` when the caller knows a tighter bound than Catalyst's estimate) and
+    on `hot_keys` (values of a single-column key)."""
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup, broadcast_limit):
+    if fits_broadcast(lookup, broadcast_limit, size_bound):
         return probe.join(F.broadcast(lookup), keys, "left")
     if not hot_keys or len(keys) != 1:
         return probe.join(lookup, keys, "left")

@@ -108,7 +108,8 @@ def build_star_schema(
     dim_acc = read_curated(store, "dim_accounts")
     dim_cust = read_curated(store, "dim_customers")
     lookup = star.account_customer_lookup(dim_acc, dim_cust)
-    hot = None if fits_broadcast(lookup, broadcast_limit) else frequent_keys(transactions, "account_id", hot_key_share)
+    fits = fits_broadcast(lookup, broadcast_limit, star.lookup_size_bound(dim_acc))
+    hot = None if fits else frequent_keys(transactions, "account_id", hot_key_share)
     fact = star.fact_transactions(transactions, dim_acc, dim_cust, run_ts, broadcast_limit, hot)
     store.overwrite(fact, CURATED, "fact_transactions", partition_by=("transaction_date",))
     return union_reports(

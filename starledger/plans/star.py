@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import as_utc, date_key, date_parts, timestamp_literal
 from starledger.functions.privacy import surrogate_key
 from starledger.operators.describe import distinct_values
-from starledger.operators.lookup import DEFAULT_BROADCAST_LIMIT, left_lookup
+from starledger.operators.lookup import DEFAULT_BROADCAST_LIMIT, estimated_size_bytes, left_lookup
 from starledger.plans.cleanse import DEFAULT_RUN_TS
 
 FACT_COLUMNS = (
@@ -88,15 +88,24 @@ def account_customer_lookup(dim_acc: DataFrame, dim_cust: DataFrame) -> DataFram
     return left_lookup(accounts, customers, "customer_id")
 
 
+def lookup_size_bound(dim_acc: DataFrame) -> int | None:
+    """Upper bound for the account lookup: one row per account (customer keys are unique), each
+    at most its account columns plus one 64-character customer key, itself no longer than the
+    account's own 64-character key, so twice the accounts' projected size."""
+    size = estimated_size_bytes(dim_acc.select("account_id", "dim_account_id", "customer_id"))
+    return None if size is None else 2 * size
+
+
 def resolve_accounts(
     int_transactions: DataFrame,
     lookup: DataFrame,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     hot_account_ids: Sequence[str] | None = None,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Left lookup of transactions into accounts on the exact account_id text: one output row per
     transaction, NULL keys on a miss (padded, invalid, unknown or NULL account ids)."""
-    return left_lookup(int_transactions, lookup, "account_id", broadcast_limit, hot_account_ids)
+    return left_lookup(int_transactions, lookup, "account_id", broadcast_limit, hot_account_ids, size_bound)
 
 
 def fact_transactions(
@@ -110,7 +119,7 @@ def fact_transactions(
     """Exactly one fact row per cleansed transaction with its four dimension keys and its own
     hashed key. Lookups never add or drop rows."""
     lookup = account_customer_lookup(dim_acc, dim_cust).select("account_id", "dim_account_id", "dim_customer_id")
-    joined = resolve_accounts(int_transactions, lookup, broadcast_limit, hot_account_ids)
+    joined = resolve_accounts(int_transactions, lookup, broadcast_limit, hot_account_ids, lookup_size_bound(dim_acc))
     return joined.select(
         surrogate_key("transaction_id").alias("fact_transaction_id"),
         "transaction_id",

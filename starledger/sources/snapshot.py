@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.operators.partitioning import spread_narrow_scan
+
 FEED_TABLES = {"customers": "customer_feed", "accounts": "account_feed", "transactions": "txn_feed"}
 LISTING_TABLE = "feed_files"
 LANDING_TABLES = ("customer_feed", "account_feed", "txn_feed", "feed_files")
 
 
 def read_snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_narrow_scan(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def read_feed_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
