@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from starledger.plans import catalog
@@ -10,6 +12,7 @@ from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 # Approximate queries are checked with tolerances in test_reports.py.
 APPROXIMATE = {"approx_distinct_accounts_per_day", "approx_amount_quantiles_by_type"}
+FOLDERS = os.environ.get("REFERENCE_FOLDERS", "sf0.001,odd").split(",")
 QUERY_FUNCTIONS = {
     "digits_only": catalog.digits_only_query,
     "surrogate_key": catalog.surrogate_key_query,
@@ -22,7 +25,7 @@ def query_function(name):
     return QUERY_FUNCTIONS.get(name) or getattr(catalog, name)
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder_name", FOLDERS)
 @pytest.mark.parametrize("name", [n for n in available() if n not in APPROXIMATE])
 def test_matches_reference(spark, name, folder_name):
     from tests.conftest import data_dir
