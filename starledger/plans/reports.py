@@ -246,7 +246,7 @@ def orphan_transactions(resolved: DataFrame, dim_acc: DataFrame, account_feed: D
         .distinct()
         .withColumn("is_seen", F.lit(True))
     )
-    flagged = orphans.join(valid, "trimmed", "left").join(seen, "trimmed", "left")
+    flagged = left_lookup(left_lookup(orphans, valid, "trimmed"), seen, "trimmed")
     reason = (
         F.when(F.col("account_id").isNull(), "null_account_id")
         .when(F.col("is_valid"), "padded_account_id")

@@ -51,11 +51,8 @@ def activity_features(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
     )
 
 
-def customer_activity_segments(
-    fact: DataFrame, dim_cust: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """One row per customer with transactions: its segment (0..k-1) and headline features."""
-    features = activity_features(fact, dim_cust)
+def fit_segments(features: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED):
+    """Standardise the activity features and fit k-means; returns the fitted pipeline model."""
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
@@ -63,7 +60,15 @@ def customer_activity_segments(
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30),
         ]
     )
-    model = pipeline.fit(features)
+    return pipeline.fit(features)
+
+
+def customer_activity_segments(
+    fact: DataFrame, dim_cust: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One row per customer with transactions: its segment (0..k-1) and headline features."""
+    features = activity_features(fact, dim_cust)
+    model = fit_segments(features, k, seed)
     return model.transform(features).select(
         "customer_id",
         F.col("segment").cast("int").alias("segment"),

@@ -178,3 +178,46 @@ def test_replay_matches_day_by_day_runs(spark):
     assert got == sorted(brute_replay(listing))
     late = {r["file_name"]: r["mark"] for r in replay.late_file_audit(df).collect()}
     assert late == {"accounts_20240102_0001.csv": "accounts_20240103_0001.csv"}
+
+
+def test_segments_assign_the_nearest_centre(spark, sf001):
+    import numpy as np
+
+    from starledger.plans import segments
+
+    s = catalog.Star(spark, sf001)
+    features = segments.activity_features(s.fact, s.dim_customers)
+    model = segments.fit_segments(features)
+    centres = np.array(model.stages[-1].clusterCenters())
+    scored = model.transform(features).select("features", "segment").collect()
+    for row in scored:
+        distances = ((centres - row["features"].toArray()) ** 2).sum(axis=1)
+        assert distances[row["segment"]] <= distances.min() + 1e-9
+
+
+def test_table_summary_matches_the_schema(spark, sf001):
+    from starledger.sources.snapshot import read_feed_table
+
+    table = read_feed_table(spark, sf001, "accounts")
+    rows = catalog.table_summary(spark, sf001).orderBy("position").collect()
+    total = table.count()
+    assert [(r.position, r.column_name, r.data_type, r.row_count) for r in rows] == [
+        (i + 1, f.name, f.dataType.simpleString(), total) for i, f in enumerate(table.schema.fields)
+    ]
+
+
+def test_large_lookup_shuffles_and_splits_hot_accounts(spark, sf001):
+    from starledger.plans import star
+
+    s = catalog.Star(spark, sf001)
+    hot = ["900000000101"]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.fact_transactions(s.int_transactions, s.dim_accounts, s.dim_customers, broadcast_limit=0, hot_account_ids=hot)
+        text = fact._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in text and "Union" in text
+        split_rows = sorted(map(tuple, fact.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert split_rows == sorted(map(tuple, s.fact.collect()), key=str)
