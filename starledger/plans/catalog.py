@@ -394,14 +394,14 @@ LATER_RUN_TS = DEFAULT_RUN_TS
 
 
 def landed_batches(rows: DataFrame, listing: DataFrame, split: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Feed rows split by when their file landed: before `split`, and the rest. The listing has
-    one row per file, so the lookup is checked for broadcast like any other."""
-    landed = left_lookup(
-        rows, listing.select(F.col("file_name").alias(SOURCE_FILE), "landed_at"), SOURCE_FILE
-    ).where(F.col("landed_at").isNotNull())
-    cut = timestamp_literal(split)
-    early = landed.where(F.col("landed_at") < cut).drop("landed_at")
-    late = landed.where(F.col("landed_at") >= cut).drop("landed_at")
+    """Feed rows split by when their file first landed: before `split`, and the rest (which
+    includes rows of files missing from the listing). The listing is reduced to one row per file
+    name, so the lookup is checked for broadcast like any other."""
+    first_landing = listing.groupBy(F.col("file_name").alias(SOURCE_FILE)).agg(F.min("landed_at").alias("landed_at"))
+    landed = left_lookup(rows, first_landing, SOURCE_FILE)
+    early_cond = F.coalesce(F.col("landed_at") < timestamp_literal(split), F.lit(False))
+    early = landed.where(early_cond).drop("landed_at")
+    late = landed.where(~early_cond).drop("landed_at")
     return early, late
 
 
@@ -529,3 +529,7 @@ def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
 def customer_activity_segments(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return segments.customer_activity_segments(s.fact, s.dim_customers)
+
+
+def feed_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.feed_arrival_lateness(read_listing(spark, folder))

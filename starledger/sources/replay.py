@@ -64,3 +64,33 @@ def late_file_audit(listing: DataFrame, first_run=DEFAULT_FIRST_RUN, last_run=DE
         .where(~F.col("selected"))
         .select("feed", "file_name", "landed_at", "mark")
     )
+
+
+def feed_arrival_lateness(listing: DataFrame) -> DataFrame:
+    """Per feed file: the date in its name, how many days after that date it landed, and the
+    greatest name of the same feed that had landed strictly before it (`overtaken_by`), which
+    shows the file arrived after a later-named one. Earlier landings are summarised per day with
+    one window over (feed, landing day) maxima plus a window within the day, so no window
+    partition grows with the number of files."""
+    files = route_files(listing).withColumn("landing_day", utc_date_of("landed_at"))
+    per_day = files.groupBy("feed", "landing_day").agg(F.max("file_name").alias("day_max"))
+    before_days = Window.partitionBy("feed").orderBy("landing_day").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_day.select("feed", "landing_day", F.max("day_max").over(before_days).alias("prior_days_max"))
+    same_day = (
+        Window.partitionBy("feed", "landing_day")
+        .orderBy(F.unix_micros("landed_at"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    with_day = files.withColumn("same_day_max", F.max("file_name").over(same_day)).join(
+        prior, ["feed", "landing_day"], "left"
+    )
+    earlier = F.greatest("prior_days_max", "same_day_max")
+    name_date = F.try_to_date(F.regexp_extract("file_name", r"_([0-9]{8})_", 1), "yyyyMMdd")
+    return with_day.select(
+        "feed",
+        "file_name",
+        "landed_at",
+        name_date.alias("name_date"),
+        F.datediff("landing_day", name_date).cast("int").alias("lateness_days"),
+        F.when(earlier > F.col("file_name"), earlier).alias("overtaken_by"),
+    )
