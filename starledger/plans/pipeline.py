@@ -1,9 +1,10 @@
 """Stage runners: cleanse staging into the transformed layer, model the curated star schema, and
 the daily entry point that ingests, cleanses and models in one session.
 
-Every stage reads what the previous stage stored, overwrites its own tables (the transaction
-tables partitioned by transaction date), and reports each written table's size by reading it
-back, so the report describes what is stored rather than what was planned.
+Every stage reads what the previous stage stored and overwrites its own tables (the transaction
+tables partitioned by transaction date). Each written table's size and money total are measured
+while it is written (`Observation` metrics of the write job, counted once per committed task),
+so reporting costs no second pass over the data.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from starledger.functions.numbers import money_sum
-from starledger.operators.lookup import DEFAULT_BROADCAST_LIMIT, fits_broadcast, frequent_keys
+from starledger.operators.lookup import DEFAULT_BROADCAST_LIMIT, estimated_size_bytes, fits_broadcast, frequent_keys
 from starledger.plans import cleanse, star
 from starledger.plans.cleanse import DEFAULT_ALLOWED_ACCOUNT_TYPES, DEFAULT_RUN_TS
+from starledger.session import size_shuffle_partitions
 from starledger.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from starledger.sources.ingest import ingest_all, read_staging, read_staging_raw
 from starledger.sources.tables import CURATED, STAGING, TRANSFORMED, TableStore
@@ -45,6 +47,25 @@ def table_report(df: DataFrame, name: str, money: str | None, zero_invalid: bool
     )
 
 
+def write_measured(
+    store: TableStore,
+    df: DataFrame,
+    layer: str,
+    name: str,
+    money: str | None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Overwrite a table and report its row count and money total, measured during the write."""
+    observed = Observation(f"{layer}_{name}")
+    metrics = [F.count(F.lit(1)).alias("row_count")]
+    if money is not None:
+        metrics.append(money_sum(money).alias("amount_total"))
+    store.overwrite(df.observe(observed, *metrics), layer, name, partition_by)
+    values = observed.get
+    row = (name, int(values["row_count"]), values.get("amount_total") if money is not None else None)
+    return store.spark.createDataFrame([row], REPORT_SCHEMA)
+
+
 def union_reports(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -64,14 +85,11 @@ def cleanse_all(
     customers = cleanse.cleanse_customers(staged["customers"], key, run_ts)
     accounts = cleanse.cleanse_accounts(staged["accounts"], run_ts, allowed_types)
     transactions = cleanse.cleanse_transactions(staged["transactions"], run_ts)
-    store.overwrite(customers, TRANSFORMED, CUSTOMERS.cleansed_table)
-    store.overwrite(accounts, TRANSFORMED, ACCOUNTS.cleansed_table)
-    store.overwrite(transactions, TRANSFORMED, TRANSACTIONS.cleansed_table, partition_by=("transaction_date",))
     return union_reports(
         [
-            table_report(read_cleansed(store, "customers"), CUSTOMERS.cleansed_table, None),
-            table_report(read_cleansed(store, "accounts"), ACCOUNTS.cleansed_table, "balance"),
-            table_report(read_cleansed(store, "transactions"), TRANSACTIONS.cleansed_table, "amount"),
+            write_measured(store, customers, TRANSFORMED, CUSTOMERS.cleansed_table, None),
+            write_measured(store, accounts, TRANSFORMED, ACCOUNTS.cleansed_table, "balance"),
+            write_measured(store, transactions, TRANSFORMED, TRANSACTIONS.cleansed_table, "amount", ("transaction_date",)),
         ]
     )
 
@@ -101,26 +119,20 @@ def build_star_schema(
     `hot_key_share` of the transactions are found with one aggregate over the stored
     account_id column and joined separately."""
     transactions = read_cleansed(store, "transactions")
-    store.overwrite(star.dim_customers(read_cleansed(store, "customers")), CURATED, "dim_customers")
-    store.overwrite(star.dim_accounts(read_cleansed(store, "accounts")), CURATED, "dim_accounts")
-    store.overwrite(star.dim_date(transactions), CURATED, "dim_date")
-    store.overwrite(star.dim_transaction_type(transactions), CURATED, "dim_transaction_type")
+    reports = [
+        write_measured(store, star.dim_customers(read_cleansed(store, "customers")), CURATED, "dim_customers", None),
+        write_measured(store, star.dim_accounts(read_cleansed(store, "accounts")), CURATED, "dim_accounts", "balance"),
+        write_measured(store, star.dim_date(transactions), CURATED, "dim_date", None),
+        write_measured(store, star.dim_transaction_type(transactions), CURATED, "dim_transaction_type", None),
+    ]
     dim_acc = read_curated(store, "dim_accounts")
     dim_cust = read_curated(store, "dim_customers")
     lookup = star.account_customer_lookup(dim_acc, dim_cust)
     fits = fits_broadcast(lookup, broadcast_limit, star.lookup_size_bound(dim_acc))
     hot = None if fits else frequent_keys(transactions, "account_id", hot_key_share)
     fact = star.fact_transactions(transactions, dim_acc, dim_cust, run_ts, broadcast_limit, hot)
-    store.overwrite(fact, CURATED, "fact_transactions", partition_by=("transaction_date",))
-    return union_reports(
-        [
-            table_report(read_curated(store, "dim_customers"), "dim_customers", None),
-            table_report(read_curated(store, "dim_accounts"), "dim_accounts", "balance"),
-            table_report(read_curated(store, "dim_date"), "dim_date", None),
-            table_report(read_curated(store, "dim_transaction_type"), "dim_transaction_type", None),
-            table_report(read_curated(store, "fact_transactions"), "fact_transactions", "amount"),
-        ]
-    )
+    reports.append(write_measured(store, fact, CURATED, "fact_transactions", "amount", ("transaction_date",)))
+    return union_reports(reports)
 
 
 def staging_report(store: TableStore) -> DataFrame:
@@ -142,9 +154,11 @@ def daily_star_refresh(
     run_ts: dt.datetime | str = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Ingest new landing files, rebuild the cleansed tables from all of staging, and rebuild the
-    star schema; report every written table. Rerunning without new files changes nothing."""
+    star schema; report every written table. Rerunning without new files changes nothing.
+    The session's shuffle partition count is sized from the staged data before cleansing."""
     ingest_all(spark, store, landing_dir, run_ts)
     staged = {f.name: read_staging_raw(store, f) for f in (CUSTOMERS, ACCOUNTS, TRANSACTIONS)}
+    size_shuffle_partitions(spark, sum(estimated_size_bytes(df) or 0 for df in staged.values()))
     cleansed = cleanse_all(store, staged, key, run_ts)
     modelled = build_star_schema(store, run_ts)
     return union_reports([staging_report(store), cleansed, modelled])

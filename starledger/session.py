@@ -16,20 +16,40 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Settings the plans rely on at scale: adaptive execution re-plans joins and partition counts
-# from runtime sizes and splits skewed join partitions.
+# from runtime sizes and splits skewed join partitions; streaming state (the survivor of every
+# transaction id) lives in RocksDB off the JVM heap rather than in executor memory.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Shuffle partitions are sized so that each holds about this much data before adaptive
+# execution coalesces small ones; large enough partitions keep task overhead low, small enough
+# ones fit in executor memory without spilling.
+# Sizes are Catalyst estimates of the (compressed) input, which expands several times in memory.
+TARGET_SHUFFLE_PARTITION_BYTES = 64 * 1024 * 1024
+
 
 def apply_recommended_settings(spark: SparkSession) -> None:
     for k, v in RECOMMENDED_SETTINGS.items():
         spark.conf.set(k, v)
 
 
+def size_shuffle_partitions(spark: SparkSession, input_bytes: int | None, target_bytes: int = TARGET_SHUFFLE_PARTITION_BYTES) -> int:
+    """Set the shuffle partition count for an input of `input_bytes` (at least the cluster's
+    parallelism); adaptive execution starts from it and coalesces partitions that turn out small.
+    Returns the count used."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = cores if not input_bytes else max(cores, -(-int(input_bytes) // target_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(wanted))
+    return wanted
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
