@@ -24,10 +24,11 @@ from starledger.operators.dedup import latest_by_key
 from starledger.operators.lookup import left_lookup
 from starledger.plans import cleanse, customers, incremental, pipeline, reports, segments, star
 from starledger.plans.cleanse import DEFAULT_ALLOWED_ACCOUNT_TYPES, DEFAULT_RUN_TS
+from starledger.plans.schemas import HISTORY_SCHEMA
 from starledger.session import work_dir
 from starledger.sources import discovery, replay
 from starledger.sources.ingest import read_staging
-from starledger.sources.tables import STAGING, TRANSFORMED, TableStore, materialise
+from starledger.sources.tables import CURATED, STAGING, TRANSFORMED, TableStore, materialise
 from starledger.sources.feeds import ACCOUNTS, CUSTOMERS, SOURCE_FILE, TRANSACTIONS
 from starledger.sources.snapshot import LANDING_TABLES, read_feed_table, read_listing, read_snapshot_table
 
@@ -213,46 +214,70 @@ def allow_list_filter(spark: SparkSession, folder: str, allowed=DEFAULT_ALLOWED_
     return filters.allow_list_filter(normed, "account_type_norm", allowed)
 
 
-# Cleansing
+# Cleansing and the star schema, stored
+
+
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, work_dir(spark, "warehouse"))
+
+
+def _stored_cleansed(spark: SparkSession, folder: str, feed_name: str) -> tuple[TableStore, DataFrame]:
+    """Cleanse one feed, overwrite its cleansed table, and return the store and the stored table."""
+    store = _store(spark)
+    s = Star(spark, folder)
+    df = {"customers": s.int_customers, "accounts": s.int_accounts, "transactions": s.int_transactions}[feed_name]
+    pipeline.write_cleansed(store, feed_name, df)
+    return store, pipeline.read_cleansed(store, feed_name)
 
 
 def cleanse_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return Star(spark, folder).int_customers
+    return _stored_cleansed(spark, folder, "customers")[1]
 
 
 def cleanse_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return Star(spark, folder).int_accounts
+    return _stored_cleansed(spark, folder, "accounts")[1]
 
 
 def cleanse_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return Star(spark, folder).int_transactions
+    return _stored_cleansed(spark, folder, "transactions")[1]
 
 
 def quarantine_invalid_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return cleanse.quarantine_accounts(read_feed_table(spark, folder, "accounts"))
+    """Writes int_accounts and, beside it, the quarantine of the accounts it leaves out."""
+    store, _ = _stored_cleansed(spark, folder, "accounts")
+    pipeline.write_quarantine(store, cleanse.quarantine_accounts(read_feed_table(spark, folder, "accounts")))
+    return pipeline.read_quarantine(store)
 
 
-# Star schema
+def _stored_dimension(spark: SparkSession, folder: str, feed_name: str, name: str, build) -> DataFrame:
+    store, cleansed = _stored_cleansed(spark, folder, feed_name)
+    store.overwrite(build(cleansed), CURATED, name)
+    return pipeline.read_curated(store, name)
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return Star(spark, folder).dim_customers
+    return _stored_dimension(spark, folder, "customers", "dim_customers", star.dim_customers)
 
 
 def dim_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return Star(spark, folder).dim_accounts
+    return _stored_dimension(spark, folder, "accounts", "dim_accounts", star.dim_accounts)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return Star(spark, folder).dim_date
+    return _stored_dimension(spark, folder, "transactions", "dim_date", star.dim_date)
 
 
 def dim_transaction_type(spark: SparkSession, folder: str) -> DataFrame:
-    return Star(spark, folder).dim_transaction_type
+    return _stored_dimension(spark, folder, "transactions", "dim_transaction_type", star.dim_transaction_type)
 
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return Star(spark, folder).fact
+    """Builds and stores the whole star (dimensions first), then returns the stored fact."""
+    store = _store(spark)
+    staged = {f: read_feed_table(spark, folder, f) for f in ("customers", "accounts", "transactions")}
+    pipeline.cleanse_all(store, staged, hmac_key(spark), DEFAULT_RUN_TS)
+    pipeline.build_star_schema(store, DEFAULT_RUN_TS)
+    return pipeline.read_curated(store, "fact_transactions")
 
 
 def join_account_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,19 +536,29 @@ def refresh_fact_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 # Customer views
 
+HISTORY_TABLE = "dim_customer_address_history"
+HISTORY_DAYS_TABLE = "customer_address_days"
+
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_identity_clusters(Star(spark, folder).dim_customers)
 
 
 def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
-    """History built from files landed before mid-year, then merged with the rest."""
+    """History built and stored from files landed before mid-year, then merged with the rest:
+    the stored history is rewritten with superseded versions closed."""
+    store = _store(spark)
     rows = read_feed_table(spark, folder, "customers")
     first, second = landed_batches(rows, read_listing(spark, folder), BATCH_SPLIT)
     history, days = customers.build_scd2_history(first)
-    history, days = materialise(history), materialise(days)
-    merged, _ = customers.merge_scd2_history(history, days, second)
-    return merged
+    store.overwrite(history, CURATED, HISTORY_TABLE)
+    store.overwrite(days, TRANSFORMED, HISTORY_DAYS_TABLE)
+    stored_history = store.read(CURATED, HISTORY_TABLE, HISTORY_SCHEMA)
+    stored_days = store.read(TRANSFORMED, HISTORY_DAYS_TABLE)
+    merged, merged_days = customers.merge_scd2_history(stored_history, stored_days, second)
+    store.overwrite(materialise(merged), CURATED, HISTORY_TABLE)
+    store.overwrite(materialise(merged_days), TRANSFORMED, HISTORY_DAYS_TABLE)
+    return store.read(CURATED, HISTORY_TABLE, HISTORY_SCHEMA)
 
 
 def customer_activity_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,6 +94,27 @@ def cleanse_all(
     )
 
 
+CLEANSED_PARTITIONS = {"customers": (), "accounts": (), "transactions": ("transaction_date",)}
+QUARANTINE_TABLE = "int_accounts_quarantine"
+
+
+def write_cleansed(store: TableStore, feed_name: str, df: DataFrame) -> None:
+    """Overwrite one cleansed table (transactions partitioned by transaction_date)."""
+    f = {"customers": CUSTOMERS, "accounts": ACCOUNTS, "transactions": TRANSACTIONS}[feed_name]
+    store.overwrite(df, TRANSFORMED, f.cleansed_table, CLEANSED_PARTITIONS[feed_name])
+
+
+def write_quarantine(store: TableStore, quarantined: DataFrame) -> None:
+    """Overwrite the quarantine table kept beside int_accounts."""
+    store.overwrite(quarantined, TRANSFORMED, QUARANTINE_TABLE)
+
+
+def read_quarantine(store: TableStore) -> DataFrame:
+    from starledger.plans.schemas import QUARANTINE_SCHEMA
+
+    return store.read(TRANSFORMED, QUARANTINE_TABLE, QUARANTINE_SCHEMA)
+
+
 def read_cleansed(store: TableStore, feed_name: str) -> DataFrame:
     from starledger.plans.schemas import CLEANSED_SCHEMAS
 

@@ -4,6 +4,8 @@ column order and types (partition values included), and to read a table never wr
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -53,3 +55,13 @@ CURATED_SCHEMAS = {
         ("processed_timestamp", TS),
     ),
 }
+
+QUARANTINE_SCHEMA = _schema(
+    ("account_id", S), ("customer_id", S), ("account_type", S), ("opening_date", D), ("balance", MONEY),
+    ("reasons", ArrayType(S)),
+)
+
+HISTORY_SCHEMA = _schema(
+    ("customer_id", S), ("valid_from", D), ("valid_to", D), ("address", S), ("city", S), ("state", S),
+    ("zip_code", S), ("is_current", BooleanType()),
+)

@@ -20,23 +20,24 @@ def plan_text(df) -> str:
 
 
 def test_cleansing_stays_in_the_jvm(spark, sf001):
-    for df in (catalog.cleanse_customers(spark, sf001), catalog.fact_transactions(spark, sf001)):
+    s = catalog.Star(spark, sf001)
+    for df in (s.int_customers, s.fact):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
 def test_dedup_limits_before_the_shuffle(spark, sf001):
-    text = catalog.cleanse_transactions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    text = catalog.Star(spark, sf001).int_transactions._jdf.queryExecution().executedPlan().toString()
     assert text.count("WindowGroupLimit") >= 2
 
 
 def test_fact_broadcasts_its_small_lookup(spark, sf001):
-    text = catalog.fact_transactions(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    text = catalog.Star(spark, sf001).fact._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
 def test_feed_filter_reaches_the_scan(spark, sf001):
-    text = catalog.cleanse_accounts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    text = catalog.Star(spark, sf001).int_accounts._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(source_file,accounts)" in text
 
 
