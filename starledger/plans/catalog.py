@@ -404,12 +404,24 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # File history
 
 
+REPLAY_RESTART = dt.date(2024, 6, 30)
+
+
+def _replayed(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the landing history in two stretches, the second restarting from stored marks."""
+    store = _store(spark)
+    listing = read_listing(spark, folder)
+    replay.replay_stretch(store, listing, replay.DEFAULT_FIRST_RUN, REPLAY_RESTART)
+    replay.replay_stretch(store, listing, replay.DEFAULT_FIRST_RUN, replay.DEFAULT_LAST_RUN)
+    return replay.replayed_decisions(store, listing)
+
+
 def replay_daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.replay_daily_ingest(read_listing(spark, folder))
+    return replay.replay_daily_ingest(_replayed(spark, folder))
 
 
 def late_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.late_file_audit(read_listing(spark, folder))
+    return replay.late_file_audit(_replayed(spark, folder))
 
 
 # Stored tables

@@ -175,10 +175,21 @@ def test_replay_matches_day_by_day_runs(spark):
         ("Transactions_20240106_0001.csv", dt.datetime(2024, 1, 6, tzinfo=utc)),
     ]
     df = spark.createDataFrame([(i, n, at) for i, (n, at) in enumerate(listing)], "file_id long, file_name string, landed_at timestamp")
-    got = sorted(tuple(r) for r in replay.replay_daily_ingest(df).collect())
+    whole = replay.replay(df)
+    got = sorted(tuple(r) for r in replay.replay_daily_ingest(whole).collect())
     assert got == sorted(brute_replay(listing))
-    late = {r["file_name"]: r["mark"] for r in replay.late_file_audit(df).collect()}
+    late = {r["file_name"]: r["mark"] for r in replay.late_file_audit(whole).collect()}
     assert late == {"accounts_20240102_0001.csv": "accounts_20240103_0001.csv"}
+    from starledger.sources.tables import TableStore
+    from tests.test_ingest_tables import scratch
+
+    for restart in (dt.date(2024, 1, 3), dt.date(2024, 1, 9), dt.date(2024, 1, 10)):
+        store = TableStore(spark, scratch(spark, "replay"))
+        replay.replay_stretch(store, df, replay.DEFAULT_FIRST_RUN, restart)
+        replay.replay_stretch(store, df, replay.DEFAULT_FIRST_RUN, replay.DEFAULT_LAST_RUN)
+        decisions = replay.replayed_decisions(store, df)
+        assert sorted(tuple(r) for r in replay.replay_daily_ingest(decisions).collect()) == got
+        assert {r["file_name"]: r["mark"] for r in replay.late_file_audit(decisions).collect()} == late
 
 
 def test_segments_assign_the_nearest_centre(spark, sf001):
