@@ -233,3 +233,20 @@ def test_large_lookup_shuffles_and_splits_hot_accounts(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert split_rows == sorted(map(tuple, s.fact.collect()), key=str)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    def run():
+        s = catalog.Star(spark, sf001)
+        listing = catalog.read_listing(spark, sf001)
+        frames = [s.int_transactions, s.fact, replay.feed_arrival_lateness(listing), replay.replay(listing)]
+        return [sorted(map(tuple, df.collect()), key=str) for df in frames]
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        pacific = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == pacific
