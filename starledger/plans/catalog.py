@@ -249,35 +249,33 @@ def quarantine_invalid_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.read_quarantine(store)
 
 
-def _stored_dimension(spark: SparkSession, folder: str, feed_name: str, name: str, build) -> DataFrame:
-    store, cleansed = _stored_cleansed(spark, folder, feed_name)
-    store.overwrite(build(cleansed), CURATED, name)
+def _stored_curated(spark: SparkSession, name: str, df: DataFrame, partition_by=()) -> DataFrame:
+    """Overwrite one curated table with `df` and return the stored table."""
+    store = _store(spark)
+    store.overwrite(df, CURATED, name, partition_by)
     return pipeline.read_curated(store, name)
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored_dimension(spark, folder, "customers", "dim_customers", star.dim_customers)
+    return _stored_curated(spark, "dim_customers", Star(spark, folder).dim_customers)
 
 
 def dim_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored_dimension(spark, folder, "accounts", "dim_accounts", star.dim_accounts)
+    return _stored_curated(spark, "dim_accounts", Star(spark, folder).dim_accounts)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored_dimension(spark, folder, "transactions", "dim_date", star.dim_date)
+    return _stored_curated(spark, "dim_date", Star(spark, folder).dim_date)
 
 
 def dim_transaction_type(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored_dimension(spark, folder, "transactions", "dim_transaction_type", star.dim_transaction_type)
+    return _stored_curated(spark, "dim_transaction_type", Star(spark, folder).dim_transaction_type)
 
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Builds and stores the whole star (dimensions first), then returns the stored fact."""
-    store = _store(spark)
-    staged = {f: read_feed_table(spark, folder, f) for f in ("customers", "accounts", "transactions")}
-    pipeline.cleanse_all(store, staged, hmac_key(spark), DEFAULT_RUN_TS)
-    pipeline.build_star_schema(store, DEFAULT_RUN_TS)
-    return pipeline.read_curated(store, "fact_transactions")
+    """Overwrites the stored fact, partitioned by transaction_date, and returns it. The whole
+    star is stored, dimensions first, by `build_star_schema`."""
+    return _stored_curated(spark, "fact_transactions", Star(spark, folder).fact, ("transaction_date",))
 
 
 def join_account_lookup(spark: SparkSession, folder: str) -> DataFrame:

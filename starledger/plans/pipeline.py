@@ -10,6 +10,7 @@ so reporting costs no second pass over the data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,11 +57,11 @@ def write_measured(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Overwrite a table and report its row count and money total, measured during the write."""
-    observed = Observation(f"{layer}_{name}")
+    observed = Observation(f"{layer}_{name}_{uuid.uuid4().hex}")
     metrics = [F.count(F.lit(1)).alias("row_count")]
     if money is not None:
         metrics.append(money_sum(money).alias("amount_total"))
-    store.overwrite(df.observe(observed, *metrics), layer, name, partition_by)
+    store.overwrite(df, layer, name, partition_by, observe=(observed, metrics))
     values = observed.get
     row = (name, int(values["row_count"]), values.get("amount_total") if money is not None else None)
     return store.spark.createDataFrame([row], REPORT_SCHEMA)

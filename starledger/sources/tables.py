@@ -61,8 +61,24 @@ class TableStore:
         df = reader.load(self.path(layer, name))
         return df.select(*schema.fieldNames()) if schema is not None else df
 
-    def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Append rows; a batch with extra columns widens the stored schema."""
+    @staticmethod
+    def _prepare(df: DataFrame, partition_by: Sequence[str], observe) -> DataFrame:
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
+        if observe is not None:
+            observation, metrics = observe
+            df = df.observe(observation, *metrics)
+        return df
+
+    def append(
+        self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), observe=None
+    ) -> None:
+        """Append rows; a batch with extra columns widens the stored schema. A partitioned append
+        is rebalanced on the partition columns first, so a batch spanning many partition values
+        (a backfill, or late rows) writes a few files per value instead of one per task and
+        value. `observe` = (Observation, metric columns) measures the written rows during the
+        write, also when there are none."""
+        df = self._prepare(df, partition_by, observe)
         writer = df.write.format(self.fmt).mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -75,13 +91,13 @@ class TableStore:
         name: str,
         partition_by: Sequence[str] = (),
         only_present_partitions: bool = False,
+        observe=None,
     ) -> None:
         """Replace the table's rows and schema. With `only_present_partitions`, only the
         partitions present in `df` are replaced (dynamic partition overwrite); otherwise the
         whole table is replaced. `df` must not read the table it replaces; materialise it first
-        (`checkpoint`) when it does."""
-        if partition_by:
-            df = df.hint("rebalance", *partition_by)
+        (`checkpoint`) when it does. `observe` as for `append`."""
+        df = self._prepare(df, partition_by, observe)
         writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:
             mode = "dynamic" if only_present_partitions else "static"

@@ -110,3 +110,13 @@ def test_append_widens_schema(spark):
     store.append(spark.createDataFrame([("b", "2")], "x string, y string"), STAGING, "s")
     rows = sorted(tuple(r) for r in store.read(STAGING, "s", merge_schema=True).select("x", "y").collect())
     assert rows == [("a", None), ("b", "2")]
+
+
+def test_empty_partitioned_write_is_measured(spark):
+    from pyspark.sql import Observation
+
+    store = TableStore(spark, scratch(spark, "warehouse"))
+    observed = Observation("empty-write")
+    empty = spark.createDataFrame([], "v int, transaction_date date")
+    store.overwrite(empty, TRANSFORMED, "t", ("transaction_date",), observe=(observed, [F.count(F.lit(1)).alias("rows")]))
+    assert observed.get["rows"] == 0
