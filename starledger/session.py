@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A few years of daily partitions are listed by the driver; a distributed listing job only
+    # pays off for far more folders.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 # Shuffle partitions are sized so that each holds about this much data before adaptive
