@@ -6,7 +6,7 @@ WITH files AS (
   WHERE ends_with(file_name, '.csv')
     AND (starts_with(file_name, 'accounts') OR starts_with(file_name, 'customers') OR starts_with(file_name, 'transactions'))
 )
-SELECT f.feed, f.file_name, f.landed_at,
+SELECT f.feed, f.file_name, f.landed_at AT TIME ZONE 'UTC' AS landed_at,
   CAST(try_strptime(NULLIF(regexp_extract(f.file_name, '_([0-9]{8})_', 1), ''), '%Y%m%d') AS DATE) AS name_date,
   CAST(date_diff('day', CAST(try_strptime(NULLIF(regexp_extract(f.file_name, '_([0-9]{8})_', 1), ''), '%Y%m%d') AS DATE),
                  CAST(f.landed_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS lateness_days,

@@ -19,7 +19,7 @@ per_file AS (
     count(*) FILTER (WHERE has_n AND (n IS NULL OR NOT regexp_full_match(trim(n, ' '), '-?[0-9]+(\.[0-9]+)?'))) AS bad_number_rows
   FROM rows_ GROUP BY feed, source_file
 )
-SELECT f.feed, f.file_name, f.landed_at,
+SELECT f.feed, f.file_name, f.landed_at AT TIME ZONE 'UTC' AS landed_at,
   COALESCE(p.row_count, 0) AS row_count, COALESCE(p.null_key_rows, 0) AS null_key_rows,
   COALESCE(p.bad_date_rows, 0) AS bad_date_rows, COALESCE(p.bad_number_rows, 0) AS bad_number_rows
 FROM files f LEFT JOIN per_file p ON p.feed = f.feed AND p.source_file = f.file_name

@@ -28,7 +28,7 @@ selected AS (
   JOIN days d ON d.i = s.i + 1
   JOIN files f ON f.feed = s.feed AND f.landed_at < d.run_at AND (s.mark IS NULL OR f.file_name > s.mark)
 )
-SELECT f.feed, f.file_name, f.landed_at,
+SELECT f.feed, f.file_name, f.landed_at AT TIME ZONE 'UTC' AS landed_at,
   (SELECT s.mark FROM state s JOIN days d ON d.i = s.i + 1
    WHERE s.feed = f.feed AND d.run_at > f.landed_at ORDER BY d.i LIMIT 1) AS mark
 FROM files f
