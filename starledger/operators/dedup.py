@@ -22,7 +22,6 @@ def latest_by_key(
     df: DataFrame,
     key: Column | str,
     order: Sequence[str],
-    key_name: str = "__key",
 ) -> DataFrame:
     """One row per value of `key` (NULL is one group), keeping the row whose `order` columns are
     greatest lexicographically, NULL lowest. All columns of `df` are returned, with the survivor's

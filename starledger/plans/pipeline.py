@@ -24,7 +24,7 @@ from starledger.plans.cleanse import DEFAULT_ALLOWED_ACCOUNT_TYPES, DEFAULT_RUN_
 from starledger.session import size_shuffle_partitions
 from starledger.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from starledger.sources.ingest import ingest_all, read_staging, read_staging_raw
-from starledger.sources.tables import CURATED, STAGING, TRANSFORMED, TableStore
+from starledger.sources.tables import CURATED, TRANSFORMED, TableStore
 
 REPORT_SCHEMA = StructType(
     [
