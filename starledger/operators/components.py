@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.lookup import left_lookup
 from starledger.sources.tables import materialise
 
 DEFAULT_MAX_ROUNDS = 100
@@ -27,9 +28,9 @@ def connected_components(memberships: DataFrame, max_rounds: int = DEFAULT_MAX_R
     edges = materialise(memberships.select("node", "group").distinct())
     labels = materialise(edges.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
-        group_label = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        proposed = edges.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("proposed"))
-        updated = labels.join(proposed, "node", "left").select(
+        group_label = left_lookup(edges, labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
+        proposed = left_lookup(edges, group_label, "group").groupBy("node").agg(F.min("glabel").alias("proposed"))
+        updated = left_lookup(labels, proposed, "node").select(
             "node", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("moved")
         )
         updated = materialise(updated)
