@@ -70,6 +70,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         hashed.where("hash is not null").groupBy("hash").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
     )
+    # Rows that no longer share a group get keys of their own, so that they don't meet in one task.
+    hashed = hashed.select("id", F.coalesce("hash", F.col("id").cast("string").cast("binary")).alias("hash"))
     keep = F.coalesce("keep_id", "id")
     return hashed.join(groups, "hash", "left").select(
         F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), (keep == F.col("id")).alias("kept")

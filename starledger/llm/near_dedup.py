@@ -189,5 +189,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = labels.groupBy("label").agg(F.min("id").alias("component_id"))
     reached = labels.join(smallest, "label").select(F.col("node").alias("key"), "component_id")
     reached = firsts.join(reached, "key", "left").select("key", F.coalesce("component_id", "id").alias("component_id"))
-    out = sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).alias("key")).join(reached, "key", "left")
+    own = F.col("id").cast("string").cast("binary")  # rows without words must not meet in one task
+    out = sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).otherwise(own).alias("key")).join(reached, "key", "left")
     return out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
