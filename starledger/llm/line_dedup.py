@@ -33,28 +33,31 @@ def _orders() -> list[int]:
     return [((i + 1) * step & (2**64 - 1)) - 2**63 for i in range(BANDS * BAND_ROWS)]
 
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
-    """`lines` has `line` and its 64-bit hash `key`. Returns (`key`, `label`) for every line that is
-    similar to another, different one; equal labels mean one component."""
+def candidate_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (`a`, `b`) of keys whose lines agree in a band of MinHashes, at most two for each line
+    and band."""
     words = lines.select("key", F.explode(line_shingles(F.col("line"))).alias("shingle")).select("key", F.xxhash64("shingle").alias("hash"))
     smallest = [F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"m{i}") for i, seed in enumerate(_orders())]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
     rows = words.groupBy("key").agg(*smallest).select("key", F.explode(F.array(*bands)).alias("bucket"))
-    in_bucket = Window.partitionBy("bucket").orderBy("place", "key")
-    near = rows.withColumn("place", F.hash("key", "bucket")).select(
-        "key", F.lag("key").over(in_bucket).alias("before"), F.first("key").over(in_bucket).alias("first")
-    )
+    in_bucket = Window.partitionBy("bucket").orderBy(F.col("key").bitwiseXOR(F.col("bucket")))
+    near = rows.select("key", F.lag("key").over(in_bucket).alias("before"), F.first("key").over(in_bucket).alias("first"))
     pairs = near.where("before is not null").select("key", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
-    pairs = materialise(pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct())
+    return pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
 
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """`lines` has `line` and its 64-bit hash `key`. Returns (`key`, `label`) for every line that is
+    similar to another, different one; equal labels mean one component."""
+    pairs = materialise(candidate_pairs(lines))
     wanted = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
     found = lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    sets = materialise(found.select("key", F.array_distinct(F.transform(line_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")))
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a").join(
-        sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b"
+    both = pairs.join(found.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
+        found.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"
     )
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    links = both.where(common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    sets = both.select("a", "b", *[F.array_distinct(line_shingles(F.col(f"line_{end}"))).alias(f"set_{end}") for end in "ab"])
+    sets = sets.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
+    links = sets.where(F.col("common") >= SIMILARITY * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
     return components_of_links(links).select(F.col("node").alias("key"), "label")
 
 
