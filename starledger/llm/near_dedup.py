@@ -18,7 +18,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -30,6 +30,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, BAND_ROWS = 40, 5
 HASHES = BANDS * BAND_ROWS
+#: The low bits of a bucket's hash hold the number of its band.
+BAND_MASK = 63
 #: Hashes compared before each decision, and the probability of dropping a similar pair.
 BATCH = 40
 MISS = 1e-5
@@ -97,9 +99,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "text"):
-            hashes, at, names = _sets(part.column("text"))
+            hashes, at, _ = _sets(part.column("text"))
             sets = [hashes[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(sets, pa.binary())], names=["key", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
 
 @F.pandas_udf(BooleanType())
@@ -128,7 +130,7 @@ def _near(a: pd.Series, b: pd.Series) -> pd.Series:
 def _with(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     """Adds `value` of both ends of each pair."""
     for end in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("key").alias(end), F.col(value).alias(f"{value}_{end}")), end)
+        pairs = pairs.join(table.select(F.col("id").alias(end), F.col(value).alias(f"{value}_{end}")), end)
     return pairs
 
 
@@ -136,59 +138,64 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Plausible pairs of different components within a block, each in the first band it shares."""
     signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, HASHES)
     label = pd.factorize(rows["label"])[0]
-    part, band, same = rows["part"].to_numpy(), int(rows["band"].iloc[0]), rows["low"].iloc[0] == rows["high"].iloc[0]
+    part, band, same = rows["part"].to_numpy(), int(rows["bucket"].iloc[0]) & BAND_MASK, rows["low"].iloc[0] == rows["high"].iloc[0]
     found = []
     for i in range(len(rows)):
         other = np.flatnonzero((label != label[i]) & ((np.arange(len(rows)) > i) if same else (part > part[i])))
         other = other[may_be_near(signatures[i], signatures[other])]
         shared = (signatures[other] == signatures[i]).reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
         found += [(i, j) for j in other[shared == band]]
-    key = rows["key"].to_numpy()
-    return pd.DataFrame({"a": [key[i] for i, _ in found], "b": [key[j] for _, j in found]}, columns=["a", "b"])
+    ids = rows["id"].tolist()
+    return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, columns=["a", "b"])
+
+
+def _buckets(distinct: DataFrame) -> DataFrame:
+    """Members (`id`) of the buckets that hold several sets, with the bucket's smallest id and its size."""
+    width = 4 * BAND_ROWS
+
+    def bucket(band: Column) -> Column:
+        return F.xxhash64(F.substring("signature", band * width + 1, F.lit(width))).bitwiseAND(F.lit(~BAND_MASK)).bitwiseOR(band.cast("long"))
+
+    rows = distinct.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), bucket)).alias("bucket"))
+    several = rows.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    return rows.join(several, "bucket")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: its id, `n_shingles` and `component_id`, the smallest id that it reaches
     through links of documents with a Jaccard similarity of at least 75%. Documents with fewer than
-    five words have their whole sequence as one shingle. Those without words, NULL included, link with nothing."""
+    five words have their whole sequence as one shingle. Those without words, NULL included, link with
+    nothing. Rows may be repeated, but an id must not have different texts."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = materialise(texts.mapInArrow(_sketch, f"id {id_type}, n_shingles long, key binary, signature binary"))
     some = sketches.where("n_shingles > 0")
-    firsts = some.groupBy("key").agg(F.min("id").alias("id"))
-    distinct = some.join(firsts, ["key", "id"]).select("key", "id", "signature").dropDuplicates(["key"])
-
-    width = 4 * BAND_ROWS
-    band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("signature", b * width + 1, F.lit(width))))
-    rows = distinct.select("key", "id", F.posexplode(band).alias("band", "bucket"))
-    buckets = rows.groupBy("band", "bucket").agg(F.min("key").alias("leader"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    members = materialise(rows.join(buckets, ["band", "bucket"]))
-
+    firsts = some.groupBy("key").agg(F.min("id").alias("first"))
+    # Equal sets are one node, named by its smallest id.
+    distinct = some.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").select("id", "signature").dropDuplicates(["id"])
+    members = materialise(_buckets(distinct))
     wanted = members.select("id").distinct()
-    full = materialise(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, "key binary, shingles binary").dropDuplicates(["key"]))
-    signatures = distinct.join(members.select("key").distinct(), "key", "left_semi")
-    signatures = materialise(signatures.select("key", "signature"))
+    signatures = materialise(distinct.join(wanted, "id", "left_semi"))
+    full = materialise(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, f"id {id_type}, shingles binary").dropDuplicates(["id"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
         return _with(pairs, full, "shingles").where(_near("shingles_a", "shingles_b")).select("a", "b")
 
-    pairs = members.where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
+    pairs = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = materialise(linked(_with(pairs, signatures, "signature").where(_plausible("signature_a", "signature_b")).select("a", "b")))
     labels = components_of_links(links)
 
-    rest = members.where("rows > 2 and key != leader").join(labels.withColumnRenamed("node", "key"), "key", "left")
-    rest = rest.withColumn("label", F.coalesce("label", "key"))
-    apart = rest.groupBy("band", "bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    rest = rest.join(apart, ["band", "bucket"]).join(signatures, "key")
+    rest = members.where("rows > 2 and id != leader").join(labels.withColumnRenamed("node", "id"), "id", "left")
+    rest = rest.withColumn("label", F.coalesce("label", "id"))
+    apart = rest.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    rest = rest.join(apart.select("bucket"), "bucket", "left_semi").join(signatures, "id")
     parts = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
-    rest = rest.withColumn("part", F.pmod(F.hash("key"), parts)).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+    rest = rest.withColumn("part", F.pmod(F.hash("id"), parts)).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
     blocks = rest.withColumn("low", F.least("part", "with")).withColumn("high", F.greatest("part", "with"))
-    more = blocks.groupBy("band", "bucket", "low", "high").applyInPandas(_compare_block, "a binary, b binary")
-    links = links.unionByName(materialise(linked(more)))
-    labels = components_of_links(links).join(firsts.withColumnRenamed("key", "node"), "node")
-    smallest = labels.groupBy("label").agg(F.min("id").alias("component_id"))
-    reached = labels.join(smallest, "label").select(F.col("node").alias("key"), "component_id")
-    reached = firsts.join(reached, "key", "left").select("key", F.coalesce("component_id", "id").alias("component_id"))
+    more = blocks.groupBy("bucket", "low", "high").applyInPandas(_compare_block, f"a {id_type}, b {id_type}")
+    labels = components_of_links(links.unionByName(materialise(linked(more))))
+
+    reached = firsts.join(labels, F.col("first") == F.col("node"), "left").select("key", F.coalesce("label", "first").alias("component_id"))
     own = F.col("id").cast("string").cast("binary")  # rows without words must not meet in one task
     out = sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).otherwise(own).alias("key")).join(reached, "key", "left")
     return out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

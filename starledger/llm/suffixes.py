@@ -11,7 +11,7 @@ def suffix_ranks(text: np.ndarray, depth: int | None = None) -> tuple[np.ndarray
     values = text.astype(np.int64)
     ranks, size, n = [], 1, len(text)
     while True:
-        order = np.argsort(values, kind="stable" if depth is None else None)
+        order = np.argsort(values)
         sorted_ = values[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(sorted_[1:] != sorted_[:-1])]) + 1
