@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.repeats import Alphabet, covered, join_symbols, repeated_stretches
 from starledger.llm.suffixes import suffix_ranks
-from starledger.llm.words import chunks, keys, mix, split_words
+from starledger.llm.words import chunks, keys, split_words
 
 GRAM_WORDS = 8
 
@@ -92,7 +92,7 @@ def _gram_hashes(words: np.ndarray) -> np.ndarray:
     total = np.zeros(n, np.uint64)
     for j, key in enumerate(keys(GRAM_WORDS, 11)):
         total += words[j : j + n] * key
-    return mix(total)
+    return total
 
 
 WORDS = Alphabet(_symbols, _gram_hashes, GRAM_WORDS)

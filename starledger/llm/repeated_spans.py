@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.repeats import Alphabet, covered, join_symbols, repeated_stretches
 from starledger.llm.suffixes import common_prefixes, suffix_ranks
-from starledger.llm.words import chunks, keys, mix, text_bytes
+from starledger.llm.words import chunks, keys, text_bytes
 
 GRAM_BYTES = 40
 
@@ -26,7 +26,7 @@ GRAM_BYTES = 40
 def maximal_repeats(order: np.ndarray, shared: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """Maximal repeats of at least `least` symbols as (length, first, end): their occurrences are
     `order[first:end]`. `shared[i]` is the common prefix of suffixes i - 1 and i in `order`, and
-    `before[i]` the symbol before suffix i, negative and unique where a text starts."""
+    `before[i]` the symbol before suffix i, unique where a text starts."""
     changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
     long = np.flatnonzero(shared >= least)
     breaks = np.flatnonzero(np.diff(long) > 1) + 1
@@ -46,15 +46,16 @@ def windows_found_again(parts: list[np.ndarray], windows: list[int], length: int
     """For each segment, which of its windows of `length` bytes lie in a maximal repeat."""
     text, at = join_symbols(parts)
     stops = np.flatnonzero(text == 0)
-    text[stops] = -np.arange(1, len(stops) + 1)  # no two segments share their end
-    order, ranks = suffix_ranks(text)
+    text += len(stops)
+    text[stops] = np.arange(len(stops))  # no two segments share their end
+    order, steps = suffix_ranks(text)
     before = text[order - 1]
-    steps = np.zeros(len(text) + 1, np.int64)
-    for size, first, end in maximal_repeats(order, common_prefixes(order, ranks), before, length):
+    inside = np.zeros(len(text) + 1, np.int64)
+    for size, first, end in maximal_repeats(order, common_prefixes(order, steps, length), before, length):
         places = order[first:end]
-        np.add.at(steps, places, 1)
-        np.add.at(steps, places + size - length + 1, -1)
-    again = np.cumsum(steps) > 0
+        np.add.at(inside, places, 1)
+        np.add.at(inside, places + size - length + 1, -1)
+    again = np.cumsum(inside) > 0
     return [again[a : a + n] for a, n in zip(at, windows, strict=True)]
 
 
@@ -69,7 +70,7 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     total = np.zeros(n, np.uint64)
     for j, key in enumerate(keys(GRAM_BYTES // 8, 13)):
         total += eight[8 * j : 8 * j + n] * key
-    return mix(total)
+    return total
 
 
 BYTES = Alphabet(text_bytes, _gram_hashes, GRAM_BYTES)

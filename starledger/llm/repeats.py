@@ -56,16 +56,16 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def segments(symbols: np.ndarray, at: np.ndarray, alphabet: Alphabet, length: int) -> dict[str, np.ndarray]:
-    """Runs of windows with one anchor: `text` (its number), `start` in it, `windows`, `anchor`, `hash`
-    of the content, and `twice` where the anchor occurs repeatedly inside."""
+def segments(symbols: np.ndarray, at: np.ndarray, alphabet: Alphabet, length: int, hashed: bool = True) -> dict[str, np.ndarray]:
+    """Runs of windows with one anchor: `text` (its number), `start` in it, `windows`, `anchor`, `twice`
+    where the anchor occurs repeatedly inside, and, if `hashed`, `hash` of the content."""
     width = length - alphabet.gram + 1
     place = np.arange(max(0, len(symbols) - alphabet.gram + 1), dtype=np.uint64)
     owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
     full = np.arange(len(symbols)) + length <= at[1:][owner]
     full = np.flatnonzero(full)
     if not len(full):
-        return {k: np.zeros(0, t) for k, t in (("text", int), ("start", int), ("windows", int), ("anchor", int), ("hash", int), ("twice", bool))}
+        return {k: np.zeros(0, t) for k, t in (("text", int), ("start", int), ("windows", int), ("anchor", int), ("twice", bool), ("hash", int))}
     low = np.uint64((1 << PLACE_BITS) - 1)
     high = alphabet.gram_hashes(symbols)[: len(place)] & ~low
     first = _sliding_min(high | place, width)[full]
@@ -75,14 +75,17 @@ def segments(symbols: np.ndarray, at: np.ndarray, alphabet: Alphabet, length: in
     new[1:] = (anchor[1:] != anchor[:-1]) | (full[1:] != full[:-1] + 1) | (owner[full[1:]] != owner[full[:-1]])
     runs = np.flatnonzero(new)
     start, windows = full[runs], np.diff(np.append(runs, len(full)))
+    found = {
+        "text": owner[start], "start": start - at[owner[start]], "windows": windows, "anchor": anchor[runs].astype(np.int64),
+        "twice": np.minimum.reduceat(first, runs) != np.maximum.reduceat(last, runs),
+    }
+    if not hashed:
+        return found
     bits = max(16, int(len(symbols)).bit_length())
     power, inverse = _powers(bits)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(symbols.astype(np.uint64) + np.uint64(1)) * power[: len(symbols)])])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * power[: len(symbols)])])
     content = mix((sums[start + windows + length - 1] - sums[start]) * inverse[start])
-    return {
-        "text": owner[start], "start": start - at[owner[start]], "windows": windows, "anchor": anchor[runs].astype(np.int64), "hash": content.view(np.int64),
-        "twice": np.minimum.reduceat(first, runs) != np.maximum.reduceat(last, runs),
-    }
+    return found | {"hash": content.view(np.int64)}
 
 
 def repeated_stretches(docs: DataFrame, alphabet: Alphabet, length: int, solve: Callable[[list[np.ndarray], list[int]], list[np.ndarray]]) -> DataFrame:
@@ -90,15 +93,21 @@ def repeated_stretches(docs: DataFrame, alphabet: Alphabet, length: int, solve:
     also starts elsewhere, the runs of such windows as [first, last] pairs of starts, unordered."""
     id_type = docs.schema["id"].dataType.simpleString()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "text", 1 << 20):
-                found = segments(*alphabet.symbols(part.column("text")), alphabet, length)
-                ids = part.column("id").take(pa.array(found.pop("text")))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found.values())], names=["id", *found])
+    def cut(columns: str) -> DataFrame:
+        names = [c.split()[0] for c in columns.split(", ")]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in chunks(batch, "text", 1 << 20):
+                    found = segments(*alphabet.symbols(part.column("text")), alphabet, length, "hash" in names)
+                    values = {"id": part.column("id").take(pa.array(found["text"]))} | {c: pa.array(v) for c, v in found.items()}
+                    yield pa.RecordBatch.from_arrays([values[c] for c in names], names=names)
+
+        return docs.mapInArrow(run, columns)
 
-    runs = docs.mapInArrow(cut, f"id {id_type}, start long, windows long, anchor long, hash long, twice boolean")
-    often = runs.groupBy("anchor").agg((F.count(F.lit(1)) + F.max("twice").cast("int")).alias("n")).where("n > 1")
+    often = cut("anchor long, twice boolean").groupBy("anchor")
+    often = often.agg((F.count(F.lit(1)) + F.max("twice").cast("int")).alias("n")).where("n > 1")
+    runs = cut(f"id {id_type}, start long, windows long, anchor long, twice boolean, hash long")
     runs = materialise(runs.join(often.select("anchor"), "anchor", "left_semi"))
     key = ["anchor", "hash", "windows"]
     distinct = runs.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("id", "start")).alias("place"))

@@ -1,37 +1,49 @@
-"""Suffix arrays by prefix doubling, with the ranks of every step."""
+"""Suffix arrays by prefix doubling, with what every step told apart."""
 
 from __future__ import annotations
 
 import numpy as np
 
 
-def suffix_ranks(text: np.ndarray, depth: int | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Order of the suffixes of `text` and, for each power of two, ranks that are equal where the
-    suffixes agree in that many symbols. Suffixes are told apart up to `depth` symbols, or wholly."""
-    values = text.astype(np.int64)
-    ranks, size, n = [], 1, len(text)
+def suffix_ranks(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Order of the suffixes of `text`, whose symbols are not negative, and for each power of two
+    values that are equal where two suffixes agree in that many symbols."""
+    values, size, n = text.astype(np.int64), 1, len(text)
+    base, steps = int(values.max()) + 2, [values]
+
+    def after(values: np.ndarray) -> np.ndarray:
+        out = np.zeros(n, np.int64)
+        out[: max(0, n - size)] = values[size:] + 1
+        return out
+
+    while base * base < 2**62 and size < n:  # several symbols fit into one integer
+        values, base, size = values * base + after(values), base * base, 2 * size
+        steps.append(values)
     while True:
         order = np.argsort(values)
-        sorted_ = values[order]
+        ranked = values[order]
         rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(sorted_[1:] != sorted_[:-1])]) + 1
-        ranks.append(rank)
-        if rank[order[-1]] == n or (depth is not None and size >= depth):
-            return order, ranks
-        after = np.zeros(n, np.int64)
-        after[:-size or None] = rank[size:]
-        values = rank * (n + 1) + after
+        rank[order] = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
+        if rank[order[-1]] == n - 1:
+            return order, steps
+        values = rank * (n + 1) + after(rank)
+        steps.append(values)
         size *= 2
 
 
-def common_prefixes(order: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
-    """How many symbols each suffix in `order` shares with the one before it; 0 for the first."""
-    a, b = order[:-1].copy(), order[1:].copy()
-    shared, n = np.zeros(len(a), np.int64), len(order)
-    for k in range(len(ranks) - 1, -1, -1):
-        inside = (a < n) & (b < n)
-        same = np.zeros(len(a), bool)
-        same[inside] = ranks[k][a[inside]] == ranks[k][b[inside]]
-        step = same * (1 << k)
-        a, b, shared = a + step, b + step, shared + step
-    return np.concatenate([[0], shared])
+def common_prefixes(order: np.ndarray, steps: list[np.ndarray], least: int) -> np.ndarray:
+    """How many symbols each suffix in `order` shares with the one before it, or 0 where they are
+    fewer than `least`."""
+    enough = steps[min(len(steps), least.bit_length()) - 1]
+    near = np.flatnonzero(enough[order[1:]] == enough[order[:-1]])
+    a, b, n = order[near], order[near + 1], len(order)
+    length = np.zeros(len(near), np.int64)
+    for k in range(len(steps) - 1, -1, -1):
+        inside = np.flatnonzero((a < n) & (b < n))
+        same = inside[steps[k][a[inside]] == steps[k][b[inside]]]
+        a[same] += 1 << k
+        b[same] += 1 << k
+        length[same] += 1 << k
+    shared = np.zeros(n, np.int64)
+    shared[near + 1] = np.where(length >= least, length, 0)
+    return shared
