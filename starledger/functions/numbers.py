@@ -17,14 +17,13 @@ REPORT_MONEY = DecimalType(38, 2)
 # Summing decimal(38,22) keeps only 16 integer digits and raises on overflow under ANSI mode;
 # totals are accumulated at 10 decimals, which leaves 28 integer digits of headroom.
 SUM_MONEY = DecimalType(28, 10)
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_plain_decimal_text(c: Column | str) -> Column:
     """True for an optional minus, digits, and optionally a point and digits, after trimming
     U+0020 spaces. Thousands separators, currency signs, exponents, `NaN` and '' do not qualify."""
-    t = trim_spaces(c)
-    return t.rlike(PLAIN_DECIMAL_PATTERN) & ~t.contains("\n")
+    return trim_spaces(c).rlike(PLAIN_DECIMAL_PATTERN)
 
 
 def parse_money(c: Column | str) -> Column:

@@ -47,7 +47,7 @@ def digits_only(c: Column | str) -> Column:
 
 def strip_all_whitespace(c: Column | str) -> Column:
     """Remove every white-space character (spaces, tabs, line breaks, Unicode spaces)."""
-    return F.regexp_replace(as_col(c), r"[\s\x0B\p{Z}]", "")
+    return F.regexp_replace(as_col(c), r"[\s\x0B\x85\p{Z}]", "")
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -39,7 +39,11 @@ PREVIEW_ORDER = ("transaction_id", SOURCE_FILE, "account_id", "transaction_date"
 
 
 def hmac_key(spark: SparkSession) -> str:
-    return spark.conf.get(HMAC_KEY_SETTING, None) or SAMPLE_HMAC_KEY
+    """The pseudonymisation key of the session. A setting that is there but empty is an error."""
+    key = spark.conf.get(HMAC_KEY_SETTING, SAMPLE_HMAC_KEY)
+    if not key:
+        raise ValueError(f"{HMAC_KEY_SETTING} is empty")
+    return key
 
 
 class Star:
@@ -310,8 +314,7 @@ def join_type_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_totals_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star(spark, folder)
-    return reports.daily_totals_by_type(s.fact, s.dim_transaction_type)
+    return reports.daily_totals_by_type(Star(spark, folder).int_transactions)
 
 
 def account_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,8 +338,7 @@ def account_running_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_type_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star(spark, folder)
-    return reports.monthly_type_rollup(s.fact, s.dim_transaction_type)
+    return reports.monthly_type_rollup(Star(spark, folder).int_transactions)
 
 
 def approx_distinct_accounts_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,8 +346,7 @@ def approx_distinct_accounts_per_day(spark: SparkSession, folder: str) -> DataFr
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star(spark, folder)
-    return reports.approx_amount_quantiles_by_type(s.fact, s.dim_transaction_type)
+    return reports.approx_amount_quantiles_by_type(Star(spark, folder).int_transactions)
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,10 +42,12 @@ def feed_rows(staged: DataFrame, feed: Feed) -> DataFrame:
     return staged.where(feed.owns(SOURCE_FILE))
 
 
-def latest_per_key(staged: DataFrame, feed: Feed, key: Column) -> DataFrame:
-    """Survivor per key: greatest source_file, then greatest raw feed columns in feed order."""
-    order = [SOURCE_FILE, *feed.columns]
-    return latest_by_key(feed_rows(staged, feed), key, order)
+def latest_per_key(staged: DataFrame, feed: Feed, key: Column, unused: Sequence[str] = ()) -> DataFrame:
+    """Survivor per key: greatest source_file, then greatest raw feed columns in feed order. Columns
+    named in `unused` are neither read nor returned; they must be the last of the feed, so that
+    rows which differ only there are interchangeable."""
+    order = [SOURCE_FILE, *[c for c in feed.columns if c not in unused]]
+    return latest_by_key(feed_rows(staged, feed).drop(*unused), key, order)
 
 
 def _as_date(df: DataFrame, c: str) -> Column:
@@ -152,7 +154,7 @@ def cleanse_transactions(staged: DataFrame, run_ts: dt.datetime | str = DEFAULT_
     """One row per raw transaction_id (untrimmed, case-sensitive; NULL ids form one group). The
     type is lower-cased but not trimmed, a missing or unreadable amount becomes zero, and a missing
     or invalid date becomes the UTC date of the run. No row is rejected."""
-    survivors = latest_per_key(staged, TRANSACTIONS, F.col("transaction_id"))
+    survivors = latest_per_key(staged, TRANSACTIONS, F.col("transaction_id"), unused=("description",))
     return cleansed_transaction_columns(survivors, run_ts)
 
 

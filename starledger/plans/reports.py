@@ -27,17 +27,12 @@ DEFAULT_MAX_LAG_DAYS = 3
 QUANTILE_ACCURACY = 10000
 
 
-def _type_names(agg: DataFrame, dim_types: DataFrame) -> DataFrame:
-    """Attach type text to rows already aggregated by type key."""
-    return left_lookup(agg, dim_types.select("dim_transaction_type_id", "transaction_type"), "dim_transaction_type_id")
-
-
-def daily_totals_by_type(fact: DataFrame, dim_types: DataFrame) -> DataFrame:
-    """Count and amount per (transaction_date, transaction_type); NULL type keys form one group."""
-    agg = fact.groupBy("transaction_date", "dim_transaction_type_id").agg(
+def daily_totals_by_type(transactions: DataFrame) -> DataFrame:
+    """Count and amount of cleansed transactions per (transaction_date, transaction_type); NULL types
+    form one group."""
+    return transactions.groupBy("transaction_date", "transaction_type").agg(
         F.count(F.lit(1)).alias("txn_count"), money_sum("amount").alias("amount_total")
     )
-    return _type_names(agg, dim_types).select("transaction_date", "transaction_type", "txn_count", "amount_total")
 
 
 def _per_account(fact: DataFrame) -> DataFrame:
@@ -115,20 +110,19 @@ def account_running_balance(fact: DataFrame, dim_acc: DataFrame) -> DataFrame:
     )
 
 
-def monthly_type_rollup(fact: DataFrame, dim_types: DataFrame) -> DataFrame:
-    """Count and amount by (year, month, type) with month, year and grand subtotals. Fact rows are
-    first reduced to one row per (year, month, type key), so the rollup's row expansion runs on
+def monthly_type_rollup(transactions: DataFrame) -> DataFrame:
+    """Count and amount by (year, month, type) with month, year and grand subtotals. Transactions are
+    first reduced to one row per (year, month, type), so the rollup's row expansion runs on
     that small set rather than on every transaction."""
     base = (
-        fact.groupBy(
+        transactions.groupBy(
             F.year("transaction_date").cast("int").alias("year"),
             F.month("transaction_date").cast("int").alias("month"),
-            "dim_transaction_type_id",
+            "transaction_type",
         )
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("decimal(28,10)")).alias("s"))
     )
-    named = _type_names(base, dim_types)
-    rolled = named.rollup("year", "month", "transaction_type").agg(
+    rolled = base.rollup("year", "month", "transaction_type").agg(
         F.grouping_id().alias("gid"),
         F.sum("n").alias("txn_count"),
         F.sum("s").cast(REPORT_MONEY).alias("amount_total"),
@@ -151,14 +145,14 @@ def approx_distinct_accounts_per_day(fact: DataFrame, relative_sd: float = 0.01)
     )
 
 
-def approx_amount_quantiles_by_type(fact: DataFrame, dim_types: DataFrame) -> DataFrame:
+def approx_amount_quantiles_by_type(transactions: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amounts per type (Greenwald-Khanna
     summaries with rank error 1/accuracy, merged map-side)."""
-    agg = fact.groupBy("dim_transaction_type_id").agg(
+    agg = transactions.groupBy("transaction_type").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"),
     )
-    return _type_names(agg, dim_types).select(
+    return agg.select(
         "transaction_type",
         "row_count",
         F.col("q")[0].alias("p50"),
