@@ -113,18 +113,20 @@ def _plausible(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def near_sets(x: bytes, y: bytes) -> bool:
+    """Whether two full sets are similar enough."""
+    one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    if 100 * min(len(one), len(two)) < PERCENT * max(len(one), len(two)):
+        return False
+    both = np.concatenate([one, two])
+    both.sort(kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= PERCENT * (len(both) - common)
+
+
 @F.pandas_udf(BooleanType())
 def _near(a: pd.Series, b: pd.Series) -> pd.Series:
-    def near(x: bytes, y: bytes) -> bool:
-        one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        if 100 * min(len(one), len(two)) < PERCENT * max(len(one), len(two)):
-            return False
-        both = np.concatenate([one, two])
-        both.sort(kind="stable")
-        common = int((both[1:] == both[:-1]).sum())
-        return 100 * common >= PERCENT * (len(both) - common)
-
-    return pd.Series([near(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
+    return pd.Series([near_sets(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
 def _with(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
@@ -135,18 +137,22 @@ def _with(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
 
 
 def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Plausible pairs of different components within a block, each in the first band it shares."""
+    """Verified links between different components within a block, enough to connect them. A pair is
+    looked at in the first band that it shares."""
     signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, HASHES)
-    label = pd.factorize(rows["label"])[0]
-    part, band, same = rows["part"].to_numpy(), int(rows["bucket"].iloc[0]) & BAND_MASK, rows["low"].iloc[0] == rows["high"].iloc[0]
-    found = []
+    label, part = pd.factorize(rows["label"])[0], rows["part"].to_numpy()
+    band, same = int(rows["bucket"].iloc[0]) & BAND_MASK, rows["low"].iloc[0] == rows["high"].iloc[0]
+    ids, sets, found = rows["id"].tolist(), rows["shingles"].tolist(), []
     for i in range(len(rows)):
-        other = np.flatnonzero((label != label[i]) & ((np.arange(len(rows)) > i) if same else (part > part[i])))
+        later = (np.arange(len(rows)) > i) if same else (part > part[i])
+        other = np.flatnonzero((label != label[i]) & later)
         other = other[may_be_near(signatures[i], signatures[other])]
         shared = (signatures[other] == signatures[i]).reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
-        found += [(i, j) for j in other[shared == band]]
-    ids = rows["id"].tolist()
-    return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, columns=["a", "b"])
+        for j in other[shared == band]:
+            if label[i] != label[j] and near_sets(sets[i], sets[j]):
+                found.append((ids[i], ids[j]))
+                label[label == label[j]] = label[i]
+    return pd.DataFrame({"a": [a for a, _ in found], "b": [b for _, b in found]}, columns=["a", "b"])
 
 
 def _buckets(distinct: DataFrame) -> DataFrame:
@@ -178,22 +184,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signatures = materialise(distinct.join(wanted, "id", "left_semi"))
     full = materialise(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, f"id {id_type}, shingles binary").dropDuplicates(["id"]))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        return _with(pairs, full, "shingles").where(_near("shingles_a", "shingles_b")).select("a", "b")
-
     pairs = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = materialise(linked(_with(pairs, signatures, "signature").where(_plausible("signature_a", "signature_b")).select("a", "b")))
+    pairs = _with(pairs, signatures, "signature").where(_plausible("signature_a", "signature_b")).select("a", "b")
+    links = materialise(_with(pairs, full, "shingles").where(_near("shingles_a", "shingles_b")).select("a", "b"))
     labels = components_of_links(links)
 
     rest = members.where("rows > 2 and id != leader").join(labels.withColumnRenamed("node", "id"), "id", "left")
     rest = rest.withColumn("label", F.coalesce("label", "id"))
     apart = rest.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    rest = rest.join(apart.select("bucket"), "bucket", "left_semi").join(signatures, "id")
+    rest = rest.join(apart.select("bucket"), "bucket", "left_semi").join(signatures, "id").join(full, "id")
     parts = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
     rest = rest.withColumn("part", F.pmod(F.hash("id"), parts)).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
     blocks = rest.withColumn("low", F.least("part", "with")).withColumn("high", F.greatest("part", "with"))
     more = blocks.groupBy("bucket", "low", "high").applyInPandas(_compare_block, f"a {id_type}, b {id_type}")
-    labels = components_of_links(links.unionByName(materialise(linked(more))))
+    labels = components_of_links(links.unionByName(more))
 
     reached = firsts.join(labels, F.col("first") == F.col("node"), "left").select("key", F.coalesce("label", "first").alias("component_id"))
     own = F.col("id").cast("string").cast("binary")  # rows without words must not meet in one task

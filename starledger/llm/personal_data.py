@@ -84,7 +84,7 @@ class Nodes:
 
     @property
     def features(self) -> np.ndarray:
-        return np.array([word_features(w) for w in self.words]).reshape(len(self.words), -1)
+        return np.array([word_features(w) for w in self.words]).reshape(len(self.words), len(word_features("")))
 
 
 def find_nodes(texts: pa.Array) -> Nodes:
@@ -154,7 +154,7 @@ def train_field(texts: Sequence[str | None]) -> SkipChainField:
         for a, b in ((0, 1), (1, 0)):
             np.add.at(seen, links[:, a], hot[labels[links[:, b]]])
         around.append(seen)
-    x = np.concatenate([nodes.features.reshape(-1, width), *around], axis=1)
+    x = np.concatenate([nodes.features, *around], axis=1)
     weights = np.zeros((width + 2 * n, n))
     for _ in range(400 if len(labels) else 0):
         z = x @ weights
