@@ -74,12 +74,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     place = F.struct("id", "at")
     first = places.groupBy("label").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     later = places.join(first, "label").where(place != F.col("first"))
-    removed = later.groupBy("id").agg(F.collect_set("at").alias("removed")).withColumnRenamed("id", "removed_from")
-    split = F.split(text, "\n")
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    marks = F.map_from_arrays(gone, gone)
-    kept = F.filter(split, lambda line, at: ~F.map_contains_key(marks, at))
-    joined = docs.join(removed, F.col(id_col) == F.col("removed_from"), "left")
-    counts = {"n_lines": F.coalesce(F.size(split), F.lit(0)), "n_removed": F.size(gone)}
-    new = F.when(F.col("removed").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[new.alias(c) if c == text_col else F.col(c) for c in docs.columns], *[v.alias(k) for k, v in counts.items()])
+    removed = later.groupBy("id").agg(F.collect_set("at").alias("removed"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id")).join(removed, "id", "left")
+    rows = whole.select("doc", F.split(F.col("doc")[text_col], "\n").alias("lines"), F.coalesce("removed", F.array().cast("array<int>")).alias("gone"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    new = F.when(F.size("gone") == 0, F.col("doc")[text_col]).otherwise(F.array_join(F.transform(stay, lambda at: F.col("lines")[at]), "\n"))
+    counts = {"n_lines": F.greatest(F.size("lines"), F.lit(0)), "n_removed": F.size("gone")}
+    return rows.select(*[(new if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns], *[v.alias(k) for k, v in counts.items()])

@@ -146,7 +146,9 @@ def test_mixing(docs):
 def test_lines(spark):
     line = "the quick brown fox jumps over the lazy dog while seven wizards quietly brew tea near an old stone bridge at dawn"
     texts = [f"{line}\nfirst", f"second\n\n{line}.", line, None, "", "\n\n", "entirely different words stand in this line"]
-    got = by_id(drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    rows = [(i, t, "kept", 3) for i, t in enumerate(texts)]
+    got = by_id(drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, removed string, id int")))
+    assert {(r.removed, r.id) for r in got.values()} == {("kept", 3)}
     assert [got[i].text for i in range(7)] == [texts[0], "second\n", "", None, "", "\n\n", texts[6]]
     assert [got[i].n_removed for i in range(7)] == [0, 1, 1, 0, 0, 0, 0]
 
