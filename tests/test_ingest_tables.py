@@ -83,10 +83,27 @@ def test_interrupted_run_loads_nothing_twice(spark):
     ingest.ingest_feed(spark, store, landing, "accounts", RUN, record=False)
     assert ingest.recorded_mark(store, ACCOUNTS) is None
     again = ingest.ingest_feed(spark, store, landing, "accounts", RUN)
-    assert again.files_loaded == 0 and again.mark == "accounts_20240102_0001.csv"
+    assert again.files_loaded == 2 and again.mark == "accounts_20240102_0001.csv"
     assert ingest.read_staging(store, ACCOUNTS).count() == 3
 
 
+def test_run_stopped_during_its_write_loses_nothing(spark):
+    landing, warehouse = scratch(spark, "landing"), scratch(spark, "warehouse")
+    store = TableStore(spark, warehouse)
+    header = "transaction_id,account_id,transaction_date,transaction_type,amount,description\n"
+    write(landing, "transactions_1.csv", header + "1,7,2024-01-01,Deposit,1.00,a\n")
+    ingest.ingest_feed(spark, store, landing, "transactions", RUN)
+    write(landing, "transactions_2 [1] 5%.csv", header + "2,7,2024-01-01,Deposit,1.00,a\n3,7,2024-01-02,Deposit,1.00,a\n")
+    ingest.ingest_feed(spark, store, landing, "transactions", RUN, record=False)
+    half = f"{warehouse}/staging/{TRANSACTIONS.staging_table}/load=1"
+    os.rename(f"{half}/transaction_date=2024-01-02", f"{half}/_not_committed")
+    write(landing, "transactions_3.csv", header + "4,7,2024-01-03,Deposit,1.00,a\n")
+    assert ingest.read_staging(store, TRANSACTIONS).count() == 2
+    load = ingest.ingest_feed(spark, store, landing, "transactions", RUN)
+    assert (load.files_loaded, load.rows_loaded, load.mark) == (2, 3, "transactions_3.csv")
+    assert sorted(r[0] for r in ingest.read_staging(store, TRANSACTIONS).select("transaction_id").collect()) == ["1", "2", "3", "4"]
+
+
 def test_missing_tables_read_empty_with_schema(spark):
     store = TableStore(spark, scratch(spark, "warehouse"))
     df = ingest.read_staging(store, TRANSACTIONS)
