@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = materialise(_buckets(distinct))
     wanted = members.select("id").distinct()
     signatures = materialise(distinct.join(wanted, "id", "left_semi"))
-    full = materialise(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, f"id {id_type}, shingles binary").dropDuplicates(["id"]))
+    full = materialise(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_full_sets, f"id {id_type}, shingles binary"))
 
     pairs = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     pairs = _with(pairs, signatures, "signature").where(_plausible("signature_a", "signature_b")).select("a", "b")
