@@ -30,7 +30,7 @@ from starledger.sources import discovery, replay
 from starledger.sources.ingest import read_staging
 from starledger.sources.tables import CURATED, STAGING, TRANSFORMED, TableStore, materialise
 from starledger.sources.feeds import ACCOUNTS, CUSTOMERS, SOURCE_FILE, TRANSACTIONS
-from starledger.sources.snapshot import LANDING_TABLES, read_feed_table, read_listing, read_snapshot_table
+from starledger.sources.snapshot import BALANCE_TABLE, LANDING_TABLES, read_feed_table, read_listing, read_snapshot_table
 
 HMAC_KEY_SETTING = "spark.starledger.hmacKey"
 # Key used by the published checks of the sample landing tables.
@@ -400,6 +400,18 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def structuring_alerts(
+    spark: SparkSession, folder: str, threshold=reports.DEFAULT_REPORTING_THRESHOLD, window_days: int = reports.DEFAULT_STRUCTURING_DAYS
+) -> DataFrame:
+    s = Star(spark, folder)
+    return reports.structuring_alerts(s.fact, s.dim_accounts, threshold, window_days)
+
+
+def account_balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return reports.account_balance_reconciliation(s.fact, s.dim_accounts, read_snapshot_table(spark, folder, BALANCE_TABLE))
+
+
 # File history
 
 
@@ -572,6 +584,12 @@ def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(CURATED, HISTORY_TABLE, HISTORY_SCHEMA)
 
 
+def transactions_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    history, _ = customers.build_scd2_history(s.customer_feed)
+    return customers.transactions_customer_as_of(s.fact, s.dim_customers, history)
+
+
 def customer_activity_segments(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return segments.customer_activity_segments(s.fact, s.dim_customers)

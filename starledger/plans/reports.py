@@ -9,12 +9,13 @@ reported to the cent.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_from_file_name, parse_iso_date
-from starledger.functions.numbers import REPORT_MONEY, is_plain_decimal_text, money_sum
+from starledger.functions.numbers import REPORT_MONEY, SUM_MONEY, is_plain_decimal_text, money_sum, parse_money, to_cents
 from starledger.functions.text import trim_spaces
 from starledger.operators.lookup import left_lookup
 from starledger.plans.cleanse import latest_per_key
@@ -24,6 +25,9 @@ DEFAULT_TOP_K = 10
 DEFAULT_DORMANCY_CUTOFF = dt.date(2024, 10, 1)
 DEFAULT_ALERT_THRESHOLD = 10000
 DEFAULT_MAX_LAG_DAYS = 3
+DEFAULT_REPORTING_THRESHOLD = 10000
+DEFAULT_STRUCTURING_DAYS = 7
+DEFAULT_BALANCE_TOLERANCE = Decimal("0.01")
 QUANTILE_ACCURACY = 10000
 
 
@@ -331,3 +335,70 @@ def feed_quality_report(
         *[F.coalesce(c, zero).alias(c) for c in ("row_count", "null_key_rows", "bad_date_rows", "bad_number_rows")],
     )
 
+
+def structuring_alerts(
+    fact: DataFrame, dim_acc: DataFrame, threshold=DEFAULT_REPORTING_THRESHOLD, window_days: int = DEFAULT_STRUCTURING_DAYS
+) -> DataFrame:
+    """Accounts that take in at least `threshold` within `window_days` days through amounts that each
+    stay below it: one row per account and last day of such a window. The window runs over one row
+    per account and day."""
+    small = fact.where(F.col("dim_account_id").isNotNull() & (F.col("amount") > 0) & (F.col("amount") < threshold))
+    daily = small.groupBy("dim_account_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("day_count"), F.sum(F.col("amount").cast(SUM_MONEY)).alias("day_total")
+    )
+    days = Window.partitionBy("dim_account_id").orderBy(F.unix_date("transaction_date")).rangeBetween(1 - window_days, 0)
+    windows = daily.select(
+        "dim_account_id",
+        "transaction_date",
+        F.sum("day_count").over(days).alias("txn_count"),
+        F.sum("day_total").over(days).alias("total"),
+    ).where(F.col("total") >= threshold)
+    return windows.join(dim_acc.select("dim_account_id", "account_id"), "dim_account_id").select(
+        "account_id", "transaction_date", "txn_count", to_cents("total").alias("window_total")
+    )
+
+
+def account_statements(balance_feed: DataFrame) -> DataFrame:
+    """The stated balance per account and date: that of the greatest file name, then the greatest
+    balance. Lines without a readable date or balance are left out."""
+    lines = balance_feed.where(F.col(SOURCE_FILE).startswith("balances") & F.col(SOURCE_FILE).endswith(".csv")).select(
+        trim_spaces("account_id").alias("account_id"),
+        parse_iso_date("balance_date").alias("balance_date"),
+        parse_money("balance").alias("balance"),
+        SOURCE_FILE,
+    )
+    latest = lines.dropna().groupBy("account_id", "balance_date").agg(F.max(F.struct(SOURCE_FILE, "balance")).alias("latest"))
+    return latest.select("account_id", "balance_date", "latest.balance")
+
+
+def account_balance_reconciliation(
+    fact: DataFrame, dim_acc: DataFrame, balance_feed: DataFrame, tolerance: Decimal = DEFAULT_BALANCE_TOLERANCE
+) -> DataFrame:
+    """Every statement but an account's first, checked against the one before it plus the transactions
+    dated in between: `matched`, or `break` if they differ by more than `tolerance`. Accounts with
+    fewer than two statements give one row, `no_statement`. Transactions are summed per account and
+    day before they meet the statements."""
+    accounts = dim_acc.select("dim_account_id", "account_id")
+    statements = account_statements(balance_feed).join(accounts, "account_id")
+    moved = (
+        fact.where(F.col("dim_account_id").isNotNull())
+        .groupBy("dim_account_id", F.col("transaction_date").alias("balance_date"))
+        .agg(F.sum(F.col("amount").cast(SUM_MONEY)).alias("moved"))
+    )
+    days = statements.select("dim_account_id", "balance_date", F.col("balance").cast(SUM_MONEY).alias("balance")).unionByName(
+        moved, allowMissingColumns=True
+    )
+    by_date = Window.partitionBy("dim_account_id").orderBy("balance_date")
+    # Rows of one date share a frame, so a statement includes the transactions of its own day.
+    stated = days.withColumn("moved", F.coalesce(F.sum("moved").over(by_date), F.lit(0))).where("balance is not null")
+    checked = stated.select(
+        "dim_account_id",
+        "balance_date",
+        "balance",
+        F.lag("balance").over(by_date).alias("opening_balance"),
+        (F.col("moved") - F.lag("moved").over(by_date)).alias("net_amount"),
+    ).where("opening_balance is not null")
+    checked = checked.withColumn("difference", F.col("balance") - F.col("opening_balance") - F.col("net_amount"))
+    status = F.when(F.col("balance_date").isNull(), "no_statement").when(F.abs("difference") > F.lit(tolerance), "break").otherwise("matched")
+    money = [to_cents(c).alias(c) for c in ("opening_balance", "net_amount", "balance", "difference")]
+    return accounts.join(checked, "dim_account_id", "left").select("account_id", "balance_date", *money, status.alias("status"))

@@ -3,6 +3,7 @@
 A snapshot folder holds one Parquet table per landing table: `customer_feed`, `account_feed` and
 `txn_feed` (the rows of each feed file exactly as text, with the base name of the file in
 `source_file`) and `feed_files` (the folder listing with `file_id`, `file_name`, `landed_at`).
+Account statements, delivered to a folder of their own, are in `balance_feed`.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from starledger.operators.partitioning import spread_narrow_scan
 
 FEED_TABLES = {"customers": "customer_feed", "accounts": "account_feed", "transactions": "txn_feed"}
 LISTING_TABLE = "feed_files"
+BALANCE_TABLE = "balance_feed"
 LANDING_TABLES = ("customer_feed", "account_feed", "txn_feed", "feed_files")
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-LANDING = ("customer_feed", "account_feed", "txn_feed", "feed_files")
+LANDING = ("customer_feed", "account_feed", "txn_feed", "feed_files", "balance_feed")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
