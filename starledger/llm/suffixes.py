@@ -1,4 +1,5 @@
-"""Suffix arrays by prefix doubling, with what every step told apart."""
+"""Suffix arrays by prefix doubling, with what every step told apart. Each step sorts only the suffixes that
+the steps before left equal."""
 
 from __future__ import annotations
 
@@ -19,15 +20,23 @@ def suffix_ranks(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     while base * base < 2**62 and size < n:  # several symbols fit into one integer
         values, base, size = values * base + after(values), base * base, 2 * size
         steps.append(values)
+    order = np.argsort(values)
+    open_, keys = np.arange(n), values[order]  # places in `order` that may still change, and what sorts them
+    rank = np.empty(n, np.int64)
     while True:
-        order = np.argsort(values)
-        ranked = values[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
-        if rank[order[-1]] == n - 1:
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sizes = np.diff(first, append=len(open_))
+        rank[order[open_]] = np.repeat(open_[first], sizes)
+        open_ = open_[np.repeat(sizes > 1, sizes)]
+        if not len(open_):
             return order, steps
-        values = rank * (n + 1) + after(rank)
-        steps.append(values)
+        if size > 1 << (len(steps) - 1):
+            steps.append(rank.copy())
+        same = order[open_]
+        further = same + size
+        keys = rank[same] * (n + 1) + np.where(further < n, rank[np.minimum(further, n - 1)] + 1, 0)
+        sorting = np.argsort(keys)
+        order[open_], keys = same[sorting], keys[sorting]
         size *= 2
 
 
