@@ -1,7 +1,7 @@
 """Fuzzy line deduplication by MinHash, in DataFrame functions alone.
 
-A line is a set of character shingles: at each word, the characters from its start on, across word
-boundaries. Equal lines are counted as one by an aggregate that also takes the MinHashes, the
+A line is a set of shingles: the bytes from each of its places on, so that no part of a line goes
+unread, also where it has no spaces. Equal lines are counted as one by an aggregate that also takes the MinHashes, the
 smallest shingle hash under several seeded orders. Lines that agree in a band of them are candidates:
 each is compared, on the full sets, with the first line of its bucket and with the one before
 it, in an order that differs between bands, so a bucket of any size yields two pairs a line.
@@ -16,15 +16,26 @@ from pyspark.sql import functions as F
 from starledger.operators.components import components_of_links
 from starledger.sources.tables import materialise
 
-SHINGLE_CHARS = 12
+SHINGLE_BYTES = 12
 SIMILARITY = 0.8
 #: A pair at the required similarity shares a band with a probability of 98.6%, one of 0.9 with 99.96%.
 BANDS, BAND_ROWS = 6, 3
 
 
+def _places(data: Column) -> Column:
+    """Where the shingles of a line start. A short line is one shingle."""
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(data) - (SHINGLE_BYTES - 1)))
+
+
+def _shingle(data: Column, place: Column) -> Column:
+    return F.xxhash64(F.substring(data, place, F.lit(SHINGLE_BYTES)))
+
+
 def line_shingles(line: Column) -> Column:
-    """The text at the start of each word, up to `SHINGLE_CHARS` characters."""
-    return F.regexp_extract_all(line, F.lit(rf"(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))\S+"), F.lit(1))
+    """Hashes of the different shingles of a line."""
+    # The outer transform holds the bytes, which would otherwise be copied for each shingle.
+    held = F.transform(F.array(line.cast("binary")), lambda data: F.transform(_places(data), lambda place: _shingle(data, place)))
+    return F.array_distinct(held[0])
 
 
 def _orders() -> list[int]:
@@ -36,10 +47,11 @@ def _orders() -> list[int]:
 def candidate_pairs(lines: DataFrame) -> DataFrame:
     """Pairs (`a`, `b`) of keys whose lines agree in a band of MinHashes, at most two for each line
     and band."""
-    words = lines.select("key", F.explode(line_shingles(F.col("line"))).alias("shingle")).select("key", F.xxhash64("shingle").alias("hash"))
+    data = lines.select("key", F.col("line").cast("binary").alias("data"))
+    shingles = data.select("key", "data", F.explode(_places(F.col("data"))).alias("place")).select("key", _shingle(F.col("data"), F.col("place")).alias("hash"))
     smallest = [F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"m{i}") for i, seed in enumerate(_orders())]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    rows = words.groupBy("key").agg(*smallest).select("key", F.explode(F.array(*bands)).alias("bucket"))
+    rows = shingles.groupBy("key").agg(*smallest).select("key", F.explode(F.array(*bands)).alias("bucket"))
     in_bucket = Window.partitionBy("bucket").orderBy(F.col("key").bitwiseXOR(F.col("bucket")))
     near = rows.select("key", F.lag("key").over(in_bucket).alias("before"), F.first("key").over(in_bucket).alias("first"))
     pairs = near.where("before is not null").select("key", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
@@ -55,7 +67,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     both = pairs.join(found.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
         found.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"
     )
-    sets = both.select("a", "b", *[F.array_distinct(line_shingles(F.col(f"line_{end}"))).alias(f"set_{end}") for end in "ab"])
+    sets = both.select("a", "b", *[line_shingles(F.col(f"line_{end}")).alias(f"set_{end}") for end in "ab"])
     sets = sets.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
     links = sets.where(F.col("common") >= SIMILARITY * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
     return components_of_links(links).select(F.col("node").alias("key"), "label")

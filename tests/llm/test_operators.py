@@ -153,6 +153,15 @@ def test_lines(spark):
     assert [got[i].n_removed for i in range(7)] == [0, 1, 1, 0, 0, 0, 0]
 
 
+def test_lines_that_differ_late_in_a_long_word(spark):
+    texts = ["https://example.org/a/1", "https://example.org/b/2", "春眠不覚暁処処聞啼鳥夜来風雨声", "春眠不覚暁白日依山尽黄河入海流", f"{'k' * 12}{'ab' * 9}{'cdefgh' * 9}", f"{'k' * 12}{'xy' * 9}{'uvwrst' * 9}"]
+    got = by_id(drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].text for i in range(len(texts))] == texts
+    long = "/".join(f"part{i * i}" for i in range(40))
+    got = by_id(drop_repeated_lines(spark.createDataFrame([(0, long), (1, long + "/x")], "doc_id long, text string")))
+    assert [got[i].n_removed for i in range(2)] == [0, 1]
+
+
 def test_fingerprints(docs):
     prints = by_id(fingerprints(docs))
     rows = by_id(edited_fingerprints(docs))
