@@ -2,9 +2,12 @@
 
 A line is a set of shingles: the bytes from each of its places on, so that no part of a line goes
 unread, also where it has no spaces. Equal lines are counted as one by an aggregate that also takes the MinHashes, the
-smallest shingle hash under several seeded orders. Lines that agree in a band of them are candidates:
-each is compared, on the full sets, with the first line of its bucket and with the one before
-it, in an order that differs between bands, so a bucket of any size yields two pairs a line.
+smallest shingle hash under several seeded orders. Lines that agree in a band of them are candidates.
+
+A bucket of candidates never becomes a list of all its pairs. First each line is compared, on the
+full sets, with the first line of its bucket and with the one before it, in an order that differs
+between bands, which joins most groups of copies. Buckets that still hold several components
+are then compared in full, in blocks of bounded size; only similar pairs leave a block.
 Similar lines are linked, and each connected component keeps its first line in the corpus.
 """
 
@@ -20,6 +23,8 @@ SHINGLE_BYTES = 12
 SIMILARITY = 0.8
 #: A pair at the required similarity shares a band with a probability of 98.6%, one of 0.9 with 99.96%.
 BANDS, BAND_ROWS = 6, 3
+#: Bounds of a block of lines that are all compared with each other or with those of another block.
+BLOCK_ROWS, BLOCK_SHINGLES = 500, 1 << 20
 
 
 def _places(data: Column) -> Column:
@@ -44,33 +49,64 @@ def _orders() -> list[int]:
     return [((i + 1) * step & (2**64 - 1)) - 2**63 for i in range(BANDS * BAND_ROWS)]
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (`a`, `b`) of keys whose lines agree in a band of MinHashes, at most two for each line
-    and band."""
+def similar(one: str, two: str) -> Column:
+    """Whether two columns of different shingles are similar enough."""
+    common = F.size(F.array_intersect(one, two))
+    return common >= SIMILARITY * (F.size(one) + F.size(two) - common)
+
+
+def bucket_members(lines: DataFrame) -> DataFrame:
+    """Lines (`key`, with their number of `shingles`) that agree with others in a band of MinHashes, one
+    row for each such `bucket`, with the `first` line of the bucket and the one `before`."""
     data = lines.select("key", F.col("line").cast("binary").alias("data"))
-    shingles = data.select("key", "data", F.explode(_places(F.col("data"))).alias("place")).select("key", _shingle(F.col("data"), F.col("place")).alias("hash"))
+    shingles = data.select("key", "data", F.explode(_places(F.col("data"))).alias("place")).select("key", "place", _shingle(F.col("data"), F.col("place")).alias("hash"))
     smallest = [F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"m{i}") for i, seed in enumerate(_orders())]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    rows = shingles.groupBy("key").agg(*smallest).select("key", F.explode(F.array(*bands)).alias("bucket"))
+    rows = shingles.groupBy("key").agg(F.max("place").alias("shingles"), *smallest).select("key", "shingles", F.explode(F.array(*bands)).alias("bucket"))
     in_bucket = Window.partitionBy("bucket").orderBy(F.col("key").bitwiseXOR(F.col("bucket")))
-    near = rows.select("key", F.lag("key").over(in_bucket).alias("before"), F.first("key").over(in_bucket).alias("first"))
-    pairs = near.where("before is not null").select("key", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
-    return pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
+    near = {"before": F.lag("key").over(in_bucket), "after": F.lead("key").over(in_bucket), "first": F.first("key").over(in_bucket)}
+    return rows.withColumns(near).where("before is not null or after is not null").drop("after")
+
+
+def _first_links(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Similar pairs among each line, the first of its bucket and the one before it."""
+    pairs = members.where("before is not null").select("key", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
+    pairs = pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
+    both = pairs.join(lines.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
+        lines.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"
+    )
+    sets = both.select("a", "b", *[line_shingles(F.col(f"line_{end}")).alias(f"set_{end}") for end in "ab"])
+    return sets.where(similar("set_a", "set_b")).select("a", "b")
+
+
+def _links_between(labels: DataFrame, members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs of labels of different components with similar lines in one bucket."""
+    rest = members.join(labels.withColumnRenamed("node", "key"), "key", "left").select("key", "bucket", "shingles", F.coalesce("label", "key").alias("label"))
+    size = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("shingles") / BLOCK_SHINGLES)
+    apart = rest.groupBy("bucket").agg(F.ceil(size).cast("int").alias("parts"), F.count(F.lit(1)).alias("rows"), F.min("label").alias("least"), F.max("label").alias("most"))
+    rest = rest.join(apart.where("rows > 2 and least != most").select("bucket", "parts"), "bucket").join(lines, "key")
+    rest = rest.withColumn("part", F.pmod(F.hash("key"), "parts"))
+
+    def side(end: str, low: Column, high: Column) -> DataFrame:
+        # The lines are dealt out as text, since their shingles take several times the space.
+        dealt = rest.select("bucket", low.alias("low"), high.alias("high"), "key", "label", "line").repartition("bucket", "low", "high")
+        return dealt.select("bucket", "low", "high", *[F.col(c).alias(f"{c}_{end}") for c in ("key", "label")], line_shingles(F.col("line")).alias(f"set_{end}"))
+
+    part = F.col("part")
+    one = side("a", part, F.explode(F.sequence(part, F.col("parts") - 1)))
+    two = side("b", F.explode(F.sequence(F.lit(0), part)), part)
+    pairs = one.hint("merge").join(two, ["bucket", "low", "high"]).where("label_a != label_b and (low < high or key_a < key_b)")
+    return pairs.where(similar("set_a", "set_b")).select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct()
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """`lines` has `line` and its 64-bit hash `key`. Returns (`key`, `label`) for every line that is
     similar to another, different one; equal labels mean one component."""
-    pairs = materialise(candidate_pairs(lines))
-    wanted = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-    found = lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    both = pairs.join(found.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
-        found.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"
-    )
-    sets = both.select("a", "b", *[line_shingles(F.col(f"line_{end}")).alias(f"set_{end}") for end in "ab"])
-    sets = sets.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
-    links = sets.where(F.col("common") >= SIMILARITY * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
-    return components_of_links(links).select(F.col("node").alias("key"), "label")
+    members = materialise(bucket_members(lines))
+    found = materialise(lines.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")))
+    links = materialise(_first_links(members, found))
+    more = _links_between(components_of_links(links), members, found)
+    return components_of_links(links.unionByName(more)).select(F.col("node").alias("key"), "label")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

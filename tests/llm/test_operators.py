@@ -162,6 +162,16 @@ def test_lines_that_differ_late_in_a_long_word(spark):
     assert [got[i].n_removed for i in range(2)] == [0, 1]
 
 
+def test_every_near_copy_of_a_template_line_goes(spark):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choice("abcdefghijklmnop") for _ in range(8))
+    template = " ".join(word() for _ in range(14))
+    lines = [f"{template} {word()} {word()} {word()} {word()}" for _ in range(300)]
+    texts = lines + [f"{line}!" for line in lines]
+    got = by_id(drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].n_removed for i in range(600)] == [0] * 300 + [1] * 300
+
+
 def test_fingerprints(docs):
     prints = by_id(fingerprints(docs))
     rows = by_id(edited_fingerprints(docs))
