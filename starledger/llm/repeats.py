@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from starledger.llm.words import chunks, mix
 from starledger.sources.tables import materialise
 
+#: Places share a number with hashes and take its low bits; more symbols than these can number are cut in slices.
 PLACE_BITS = 24
 SHARD_SYMBOLS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -59,6 +60,8 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def segments(symbols: np.ndarray, at: np.ndarray, alphabet: Alphabet, length: int, hashed: bool = True) -> dict[str, np.ndarray]:
     """Runs of windows with one anchor: `text` (its number), `start` in it, `windows`, `anchor`, `twice`
     where the anchor occurs repeatedly inside, and, if `hashed`, `hash` of the content."""
+    if len(symbols) > 1 << PLACE_BITS:
+        return _sliced_segments(symbols, at, alphabet, length, hashed)
     width = length - alphabet.gram + 1
     place = np.arange(max(0, len(symbols) - alphabet.gram + 1), dtype=np.uint64)
     owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
@@ -88,6 +91,16 @@ def segments(symbols: np.ndarray, at: np.ndarray, alphabet: Alphabet, length: in
     return found | {"hash": content.view(np.int64)}
 
 
+def _sliced_segments(symbols: np.ndarray, at: np.ndarray, alphabet: Alphabet, length: int, hashed: bool) -> dict[str, np.ndarray]:
+    """Segments of slices that overlap by `length` - 1 symbols, so that each window lies whole in one."""
+    found, size = [], 1 << PLACE_BITS
+    for begin in range(0, len(symbols) - length + 1, size - length + 1):
+        part = segments(symbols[begin : begin + size], np.clip(at - begin, 0, min(size, len(symbols) - begin)), alphabet, length, hashed)
+        part["start"] = part["start"] + np.maximum(begin - at[part["text"]], 0)
+        found.append(part)
+    return {k: np.concatenate([part[k] for part in found]) for k in found[0]}
+
+
 def repeated_stretches(docs: DataFrame, alphabet: Alphabet, length: int, solve: Callable[[list[np.ndarray], list[int]], list[np.ndarray]]) -> DataFrame:
     """`docs` has `id` and `text`. Returns (`id`, `stretches`): for each document with a window that
     also starts elsewhere, the runs of such windows as [first, last] pairs of starts, unordered."""
