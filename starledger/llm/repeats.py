@@ -6,7 +6,8 @@ where a window can occur again are found in one shard, that of its anchor. Neigh
 share their anchor and travel as one segment. Segments whose anchor occurs only once are
 settled before any text moves; equal segments are counted and sent once; an anchor with a single
 distinct segment is settled by that count. Only what remains goes to the shards, whose
-method is the caller's: it says which windows of a segment occur again.
+method is the caller's: it says which windows of a segment occur again. An anchor with more text than
+a shard may hold goes to none: its windows are counted one by one, by their hashes, in any number of tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.words import chunks, mix
@@ -84,11 +85,15 @@ def segments(symbols: np.ndarray, at: np.ndarray, alphabet: Alphabet, length: in
     }
     if not hashed:
         return found
+    return found | {"hash": _content_hashes(symbols, start, start + windows + length - 1)}
+
+
+def _content_hashes(symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the symbols from each start to its end."""
     bits = max(16, int(len(symbols)).bit_length())
     power, inverse = _powers(bits)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * power[: len(symbols)])])
-    content = mix((sums[start + windows + length - 1] - sums[start]) * inverse[start])
-    return found | {"hash": content.view(np.int64)}
+    return mix((sums[end] - sums[start]) * inverse[start]).view(np.int64)
 
 
 def _sliced_segments(symbols: np.ndarray, at: np.ndarray, alphabet: Alphabet, length: int, hashed: bool) -> dict[str, np.ndarray]:
@@ -101,10 +106,37 @@ def _sliced_segments(symbols: np.ndarray, at: np.ndarray, alphabet: Alphabet, le
     return {k: np.concatenate([part[k] for part in found]) for k in found[0]}
 
 
+def _counted_windows(docs: DataFrame, alphabet: Alphabet, length: int, anchors: list[int]) -> DataFrame:
+    """(`id`, `hits`): runs of windows with one of the anchors that also start elsewhere."""
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text", 1 << 20):
+                symbols, at = alphabet.symbols(part.column("text"))
+                found = segments(symbols, at, alphabet, length, False)
+                of = np.flatnonzero(np.isin(found["anchor"], anchors))
+                windows = found["windows"][of]
+                text, anchor = (np.repeat(found[c][of], windows) for c in ("text", "anchor"))
+                start = np.arange(windows.sum()) + np.repeat(found["start"][of] - np.cumsum(windows) + windows, windows)
+                place = at[text] + start
+                hashes = _content_hashes(symbols, place, place + length) if len(place) else place
+                columns = [part.column("id").take(pa.array(text)), *[pa.array(c, pa.int64()) for c in (start, anchor, hashes)]]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "anchor", "hash"])
+
+    windows = materialise(docs.mapInArrow(run, f"id {id_type}, start long, anchor long, hash long"))
+    # Stored before the join, so that Spark can split the places of a frequent window.
+    again = materialise(windows.groupBy("anchor", "hash").count().where("count > 1").select("anchor", "hash"))
+    places = windows.join(again, ["anchor", "hash"], "left_semi")
+    run_of = F.col("start") - F.row_number().over(Window.partitionBy("id").orderBy("start"))
+    runs = places.select("id", "start", run_of.alias("run")).groupBy("id", "run").agg(F.array(F.min("start"), F.max("start")).alias("hit"))
+    return runs.groupBy("id").agg(F.collect_list("hit").alias("hits"))
+
+
 def repeated_stretches(docs: DataFrame, alphabet: Alphabet, length: int, solve: Callable[[list[np.ndarray], list[int]], list[np.ndarray]]) -> DataFrame:
     """`docs` has `id` and `text`. Returns (`id`, `stretches`): for each document with a window that
     also starts elsewhere, the runs of such windows as [first, last] pairs of starts, unordered."""
-    id_type = docs.schema["id"].dataType.simpleString()
+    id_type, most = docs.schema["id"].dataType.simpleString(), SHARD_SYMBOLS
 
     def cut(columns: str) -> DataFrame:
         names = [c.split()[0] for c in columns.split(", ")]
@@ -125,8 +157,9 @@ def repeated_stretches(docs: DataFrame, alphabet: Alphabet, length: int, solve:
     key = ["anchor", "hash", "windows"]
     distinct = runs.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("id", "start")).alias("place"))
     distinct = materialise(distinct)
-    several = distinct.groupBy("anchor").agg((F.count(F.lit(1)) + F.max("twice").cast("int")).alias("n")).where("n > 1").select("anchor")
-    open_ = distinct.join(several, "anchor", "left_semi")
+    several = distinct.groupBy("anchor").agg((F.count(F.lit(1)) + F.max("twice").cast("int")).alias("n"), F.sum(F.col("windows") + length - 1).alias("symbols")).where("n > 1")
+    large = [r.anchor for r in several.where(F.col("symbols") > most).select("anchor").collect()]  # one for each full shard at most
+    open_ = distinct.join(several.where(F.col("symbols") <= most), "anchor", "left_semi")
     wanted = open_.groupBy("place.id").agg(F.collect_list(F.struct("place.start", *key, "copies")).alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +194,7 @@ def repeated_stretches(docs: DataFrame, alphabet: Alphabet, length: int, solve:
             ends = np.flatnonzero(np.diff(rows["anchor"])) + 1
             for a, b in zip([0, *ends], [*ends, len(rows)], strict=True):
                 group = rows.iloc[a:b]
-                if len(group) and size > SHARD_SYMBOLS and group["anchor"].iloc[0] != held[-1]["anchor"].iloc[0]:
+                if len(group) and size > most and group["anchor"].iloc[0] != held[-1]["anchor"].iloc[0]:
                     yield solved(pd.concat(held))
                     held, size = [], 0
                 held.append(group)
@@ -174,7 +207,10 @@ def repeated_stretches(docs: DataFrame, alphabet: Alphabet, length: int, solve:
     alone = alone.select(*key, F.array(F.array(F.lit(0).cast("long"), F.col("windows") - 1)).alias("hits"))
     hits = materialise(found.where(F.size("hits") > 0)).unionByName(alone)
     moved = F.transform("hits", lambda h: F.transform(h, lambda x: x + F.col("start")))
-    return runs.join(hits, key).select("id", moved.alias("hits")).groupBy("id").agg(F.flatten(F.collect_list("hits")).alias("stretches"))
+    stretches = runs.join(hits, key).select("id", moved.alias("hits"))
+    if large:
+        stretches = stretches.unionByName(_counted_windows(docs, alphabet, length, large))
+    return stretches.groupBy("id").agg(F.flatten(F.collect_list("hits")).alias("stretches"))
 
 
 def covered(size: int, stretches: list[list[int]] | None, length: int) -> np.ndarray:

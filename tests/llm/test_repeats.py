@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from starledger.llm import repeats
-from starledger.llm.repeated_passages import WORDS
+from starledger.llm.repeated_passages import WORDS, windows_found_again
 from starledger.llm.repeated_spans import BYTES
 
 
@@ -30,3 +30,20 @@ def test_equal_windows_of_long_texts_share_their_anchor(monkeypatch, alphabet, l
             anchors[symbols[at[text] + place : at[text] + place + length].tobytes()].add(anchor)
     assert places == [(text, place) for text, n in enumerate(np.diff(at)) for place in range(n - length + 1)]
     assert len(anchors) < len(places) and all(len(a) == 1 for a in anchors.values())
+
+
+def test_no_shard_outgrows_its_bound_by_one_anchor(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_SYMBOLS", 1000)
+    draw = random.Random(4)
+    some = lambda n: [str(draw.randrange(10**6)) for _ in range(n)]
+    passage = some(60)
+    texts = [some(45) + passage + some(45) for _ in range(80)] + [["x"] * 1500]
+
+    def solve(parts, windows):
+        if sum(map(len, parts)) > 2000:
+            raise ValueError("too much text in one shard")
+        return windows_found_again(parts, windows, 35)
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    got = {r.id: sorted(x for a, b in r.stretches for x in range(a, b + 1)) for r in repeats.repeated_stretches(docs, WORDS, 35, solve).collect()}
+    assert got == {i: list(range(45, 71)) for i in range(80)} | {80: list(range(1466))}
