@@ -1,15 +1,11 @@
 """Best-fit packing of documents into sequences of fixed length.
 
 Documents longer than a sequence are cut into full pieces, the rest going first; every other
-document stays whole. Pieces are then matched to the gaps of open sequences in rounds. Both are
-sorted by length; each round sweeps the gaps for the successor of every waiting length, the
-smallest gap that holds it. Where more pieces want a gap than there are, rank decides and the
-others look again in the next round, after the filled gaps have shrunk. Pieces that fit nowhere
-open sequences of their own.
-
-All pieces of one length are alike, so the sweeps work on the number of pieces of each length,
-which the tasks count, and not on the pieces. That state is bounded by the sequence length, not by
-the corpus. A piece finds its place from its length and its rank among the pieces of that length.
+document stays whole. Pieces are then packed from the longest to the shortest, each into the smallest
+gap of an open sequence that holds it. Pieces that fit nowhere open sequences of their own.
+
+All pieces of one length are alike, so the driver packs the number of pieces of each length,
+which the tasks count, and not the pieces: it handles all that go into equal gaps at once. A piece finds its place from its length and its rank among the pieces of that length.
 """
 
 from __future__ import annotations
