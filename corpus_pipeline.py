@@ -7,7 +7,7 @@ sequences. Each stage is written to the shared working folder before the next on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.line_dedup import drop_repeated_lines
@@ -19,6 +19,11 @@ from starledger.llm.toxicity import drop_toxic
 from starledger.session import work_dir
 
 
+def row_id() -> Column:
+    """The document's id. Documents without one are told apart by their text, and come after the others."""
+    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 1).bitwiseOR(F.lit(1 << 62)))
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text scores below the threshold for toxicity."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_SCORE)
@@ -31,15 +36,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates, once if its row is repeated."""
+    rows = docs.withColumn("row", row_id())
+    first = near_duplicates(rows, "row").where("row = component_id").select("row")
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row", "text"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: some not at all, some several times."""
-    repeats = mix_sources(docs, lambda place: SOURCE_WEIGHTS[place % len(SOURCE_WEIGHTS)]).where("repeats > 0").select("doc_id", "repeats")
-    taken = docs.join(repeats, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
+    rows = docs.withColumn("row", row_id())
+    mixed = mix_sources(rows, lambda place: SOURCE_WEIGHTS[place % len(SOURCE_WEIGHTS)], id_col="row")
+    repeats = mixed.where("repeats > 0").groupBy("row").agg(F.max("repeats").alias("repeats"))
+    taken = rows.join(repeats, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
     return taken.select(*docs.columns)
 
 

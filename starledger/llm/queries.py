@@ -46,11 +46,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the copy that stays, texts being equal up to the kind and length of white space."""
-    docs = documents(spark, folder)
-    found = exact_duplicates(docs)
-    return found.join(docs.select("doc_id", F.sha2(one_space(F.col("text")), 256).alias("text_sha256")), "doc_id").select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
-    )
+    # The hash travels with the id, so that rows with a missing or repeated id need no join to get it back.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(one_space(F.col("text")), 256).alias("text_sha256"))
+    found = exact_duplicates(documents(spark, folder).select(row.alias("row"), "text"), "row")
+    return found.select("row.doc_id", F.col("keep_id.doc_id").alias("keep_id"), "group_size", "kept", "row.text_sha256")
 
 
 def held_out(doc_id: str = "doc_id"):
