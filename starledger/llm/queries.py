@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.exact_dedup import exact_duplicates, one_space
+from starledger.llm.fill_in_middle import fill_in_middle, restored
+from starledger.llm.jaccard_join import similar_documents
 from starledger.llm.line_dedup import drop_repeated_lines
 from starledger.llm.mixing import mix_sources
 from starledger.llm.near_dedup import near_duplicates
@@ -22,6 +24,7 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_SCORE = 0.7
+MIDDLE_SEED = 42
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +106,15 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     joined = {c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",") for c in ("base", "spans")}
     return found.select("doc_id", *counts, F.sha2(joined["base"], 256).alias("base_sha256"), joined["spans"].alias("spans"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The fill-in-the-middle example of every document, as its hash beside that of the text rebuilt from it."""
+    made = fill_in_middle(documents(spark, folder), MIDDLE_SEED)
+    hashes = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *hashes)
+
+
+def shingle_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The connected group of every document, under links of at least 80% common word shingles."""
+    return similar_documents(documents(spark, folder))
