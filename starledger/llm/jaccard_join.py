@@ -12,20 +12,21 @@ many, larger ones, of which one differs in a single member at most; there each s
 whole and without each of its members in turn. Only documents that ran out can need that.
 
 Candidates are checked on their full sets. A bucket never becomes a list of its pairs: members are
-compared with the bucket's first document, and only those of still separate components with each
-other, in blocks of bounded size.
+compared with the bucket's first document and the one before them, and only those of still separate
+components with all others, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType
 
 from starledger.llm.words import chunks, distinct_runs, keys, mix, shingles, split_words
 from starledger.operators.components import components_of_links
@@ -41,8 +42,10 @@ SPARE = 0.15
 MARK_BITS = 22
 #: Share of documents from which a shingle is frequent.
 FREQUENT = 0.005
-PROFILE_BINS = 256
+#: A profile has a bin for so many members of a set at most.
+BIN_MEMBERS = 2
 BLOCK_ROWS = 500
+BLOCK = ["bucket", "low", "high"]
 
 
 def most_different(size: np.ndarray | int, other: np.ndarray | int) -> np.ndarray | int:
@@ -130,21 +133,29 @@ def similar_sets(one: np.ndarray, two: np.ndarray) -> bool:
 
 
 def profile(hashes: np.ndarray) -> np.ndarray:
-    """How many members of a set fall into each of some bins, 255 at most."""
-    bins = (mix(hashes) >> np.uint64(56)).astype(np.int64)
-    return np.minimum(np.bincount(bins, minlength=PROFILE_BINS), 255).astype(np.uint8)
+    """How many members of a set fall into each of some bins, 255 at most. Larger sets have more bins."""
+    bins = 1 << max(0, len(hashes) // BIN_MEMBERS).bit_length()
+    places = (mix(hashes) & np.uint64(bins - 1)).astype(np.int64)
+    return np.minimum(np.bincount(places, minlength=bins), 255).astype(np.uint8)
+
+
+def stack_profiles(profiles: Iterable[bytes]) -> np.ndarray:
+    """Profiles as rows of the width that the smallest of them has."""
+    held = [np.frombuffer(p, np.uint8).astype(np.int32) for p in profiles]
+    width = min(map(len, held))
+    return np.stack([p.reshape(-1, width).sum(axis=0) for p in held])
 
 
 def may_be_similar(size: np.ndarray, other: np.ndarray, profiles: np.ndarray, others: np.ndarray) -> np.ndarray:
     """False where sizes or profiles show that sets differ in too many members."""
-    apart = np.abs(profiles.astype(np.int16) - others).sum(axis=-1)
+    apart = np.abs(profiles - others).sum(axis=-1)
     return np.maximum(apart, np.abs(size - other)) <= most_different(size, other)
 
 
 @F.pandas_udf(BooleanType())
 def _plausible(n_a: pd.Series, n_b: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
-    one, two = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, PROFILE_BINS) for s in (a, b))
-    return pd.Series(may_be_similar(n_a.to_numpy(), n_b.to_numpy(), one, two))
+    pairs = zip(n_a, n_b, map(stack_profiles, zip(a, b, strict=True)), strict=True)
+    return pd.Series([bool(may_be_similar(n, m, *both)) for n, m, both in pairs], dtype=bool)
 
 
 @F.pandas_udf(BooleanType())
@@ -170,17 +181,16 @@ def _over_texts(run: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], dict[str
     return batches
 
 
-def _name_sets(part: pa.RecordBatch, hashes: np.ndarray, at: np.ndarray) -> dict[str, pa.Array]:
-    """The size of every set, and 16 bytes that are equal for equal sets alone."""
+def _describe_sets(part: pa.RecordBatch, hashes: np.ndarray, at: np.ndarray) -> dict[str, pa.Array]:
+    """The size and profile of every set, and 16 bytes that are equal for equal sets alone."""
     sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ k))]) for k in keys(2, 13)]
     both = np.stack([s[at[1:]] - s[at[:-1]] for s in sums], axis=1)
-    return {"id": part.column("id"), "n_shingles": pa.array(np.diff(at)), "key": pa.array([k.tobytes() for k in both], pa.binary())}
+    profiles = [profile(hashes[a:b]).tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
+    return {"id": part.column("id"), "n": pa.array(np.diff(at)), "key": pa.array([k.tobytes() for k in both], pa.binary()), "profile": pa.array(profiles, pa.binary())}
 
 
 def _full_sets(part: pa.RecordBatch, hashes: np.ndarray, at: np.ndarray) -> dict[str, pa.Array]:
-    sets = [hashes[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-    columns = {"profile": [profile(s).tobytes() for s in sets], "shingles": [s.tobytes() for s in sets]}
-    return {"id": part.column("id"), "n": pa.array(np.diff(at))} | {c: pa.array(v, pa.binary()) for c, v in columns.items()}
+    return {"id": part.column("id"), "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())}
 
 
 def _common_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,24 +213,70 @@ def frequent_places(texts: DataFrame) -> np.ndarray:
     return np.packbits(marks)
 
 
-def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
+Rows = dict[str, np.ndarray]
+
+
+def _candidates(rows: Rows) -> Iterator[tuple[int, Callable[[np.ndarray], np.ndarray]]]:
+    """For each row of a block, a function that picks the later rows that may be similar to it, given
+    the present components."""
+    profiles, part, size, places = stack_profiles(rows["profile"]), rows["part"], rows["n"], np.arange(len(rows["n"]))
+    same = rows["low"][0] == rows["high"][0]
+    for i in places[:-1] if same else places:
+
+        def pick(label: np.ndarray, i: int = i) -> np.ndarray:
+            other = np.flatnonzero((label != label[i]) & ((places > i) if same else (part > part[i])))
+            return other[may_be_similar(size[i], size[other], profiles[i], profiles[other])] if len(other) else other
+
+        yield i, pick
+
+
+def _plausible_members(rows: Rows) -> Rows:
+    """The rows of a block that may be similar to one of another component."""
+    label, some = rows["label"], np.zeros(len(rows["n"]), bool)
+    for i, pick in _candidates(rows):
+        other = pick(label)
+        some[other] = True
+        some[i] |= len(other) > 0
+    return {c: v[some] for c, v in rows.items()}
+
+
+def _similar_members(rows: Rows) -> Rows:
     """Similar pairs of different components within a block, enough to connect them."""
-    profiles = np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(-1, PROFILE_BINS)
-    label, part, size = pd.factorize(rows["label"])[0], rows["part"].to_numpy(), rows["n"].to_numpy()
-    same = rows["low"].iloc[0] == rows["high"].iloc[0]
-    ids, sets, found = rows["id"].tolist(), [np.frombuffer(s, np.uint64) for s in rows["shingles"]], []
-    for i in range(len(rows)):
-        later = (np.arange(len(rows)) > i) if same else (part > part[i])
-        other = np.flatnonzero((label != label[i]) & later)
-        for j in other[may_be_similar(size[i], size[other], profiles[i], profiles[other])]:
+    label, found = rows["label"].copy(), []
+    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+    for i, pick in _candidates(rows):
+        for j in pick(label):
             if label[i] != label[j] and similar_sets(sets[i], sets[j]):
-                found.append((ids[i], ids[j]))
+                found.append((i, j))
                 label[label == label[j]] = label[i]
-    return pd.DataFrame({"a": [a for a, _ in found], "b": [b for _, b in found]}, columns=["a", "b"])
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return {"a": rows["id"][pairs[:, 0]], "b": rows["id"][pairs[:, 1]]}
+
+
+def _in_blocks(rows: DataFrame, pick: Callable[[Rows], Rows], schema: StructType | str) -> DataFrame:
+    """What `pick` returns for each block. Most blocks are small, so a task reads them as a stream; it
+    holds a block and a batch at most."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for frame in itertools.chain(frames, [None]):
+            if frame is not None:
+                held = [pd.concat([*held, frame], ignore_index=True)]
+            if not held or not len(held[0]):
+                continue
+            block, columns = held[0][BLOCK].to_numpy(), {c: held[0][c].to_numpy() for c in held[0].columns}
+            bounds = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]).any(axis=1), [frame is None]]))
+            found = [pick({c: v[a:b] for c, v in columns.items()}) for a, b in itertools.pairwise(bounds)]
+            if found:
+                yield pd.DataFrame({c: np.concatenate([f[c] for f in found]) for c in found[0]})
+            held = [held[0].iloc[bounds[-1] :]]
+
+    return rows.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInPandas(run, schema)
 
 
 def _bucket_members(texts: DataFrame, id_type: str) -> DataFrame:
-    """Documents (`id`) of the buckets that hold several, with the bucket's smallest id as `leader`."""
+    """Documents (`id`) of the buckets that hold several, with the bucket's smallest id as `leader` and the
+    next smaller one as `before`."""
     marks = texts.sparkSession.sparkContext.broadcast(frequent_places(texts))
 
     def entries(part: pa.RecordBatch, hashes: np.ndarray, at: np.ndarray) -> dict[str, pa.Array]:
@@ -229,39 +285,49 @@ def _bucket_members(texts: DataFrame, id_type: str) -> DataFrame:
 
     index = texts.mapInArrow(_over_texts(entries), f"id {id_type}, bucket long")
     in_bucket = Window.partitionBy("bucket").orderBy("id")
-    near = {"leader": F.first("id").over(in_bucket), "after": F.lead("id").over(in_bucket)}
-    return index.withColumns(near).where("leader != id or after is not null").drop("after")
+    near = {"leader": F.first("id").over(in_bucket), "before": F.lag("id").over(in_bucket), "after": F.lead("id").over(in_bucket)}
+    return index.withColumns(near).where("before is not null or after is not null").drop("after")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: its id, `n_shingles` and `component_id`, the smallest id that it reaches
     through links of documents with a Jaccard similarity of at least 80%. Documents with fewer than
     five words have their whole sequence as one shingle. Those without words, NULL included, link with
-    nothing. Rows may be repeated, but an id must not have different texts."""
+    nothing. Rows may be repeated, but an id must not have different texts. A row without an id belongs to
+    the component of an equal set that has one, and to none otherwise."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    named = materialise(texts.mapInArrow(_over_texts(_name_sets), f"id {id_type}, n_shingles long, key binary"))
+    described = materialise(texts.mapInArrow(_over_texts(_describe_sets), f"id {id_type}, n long, key binary, profile binary"))
     # Equal sets are one node, named by its smallest id.
-    firsts = named.where("n_shingles > 0").groupBy("key").agg(F.min("id").alias("first"))
-    members = materialise(_bucket_members(texts, id_type).join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
-    wanted = members.select("id").distinct()
-    full = materialise(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_over_texts(_full_sets), f"id {id_type}, n long, profile binary, shingles binary"))
-
-    pairs = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    pairs = _with(pairs, full, "n", "profile").where(_plausible("n_a", "n_b", "profile_a", "profile_b")).select("a", "b")
-    links = materialise(_with(pairs, full, "shingles").where(_similar("shingles_a", "shingles_b")).select("a", "b"))
+    firsts = described.where("n > 0").groupBy("key").agg(F.min("id").alias("first"))
+    first = firsts.select(F.col("first").alias("id"))
+    members = materialise(_bucket_members(texts, id_type).join(first, "id", "left_semi"))
+    sketches = materialise(described.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "profile").dropDuplicates(["id"]))
+
+    def full_sets(ids: DataFrame) -> DataFrame:
+        wanted = texts.join(ids.distinct(), "id", "left_semi").dropDuplicates(["id"])
+        return materialise(wanted.mapInArrow(_over_texts(_full_sets), f"id {id_type}, shingles binary"))
+
+    pairs = members.where("id != leader").select(F.explode(F.array("leader", "before")).alias("a"), F.col("id").alias("b")).where("a != b").distinct()
+    pairs = materialise(_with(pairs, sketches, "n", "profile").where(_plausible("n_a", "n_b", "profile_a", "profile_b")).select("a", "b"))
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    links = materialise(_with(pairs, sets, "shingles").where(_similar("shingles_a", "shingles_b")).select("a", "b"))
     labels = components_of_links(links)
 
     rest = members.where("id != leader").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    apart = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.min("label").alias("least"), F.max("label").alias("most"))
-    apart = apart.where("least != most").select("bucket", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("parts"))
-    rest = rest.join(apart, "bucket").join(full, "id")
-    rest = rest.withColumn("part", F.pmod(F.hash("id"), "parts")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = rest.withColumn("low", F.least("part", "with")).withColumn("high", F.greatest("part", "with"))
-    more = blocks.groupBy("bucket", "low", "high").applyInPandas(_compare_block, f"a {id_type}, b {id_type}")
+    held = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"held{i}") for i in (0, 1)]
+    apart = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.min("label").alias("least"), F.max("label").alias("most"), *held)
+    # Documents that are alike share many buckets. One of those with the same members is enough.
+    apart = apart.where("least != most").groupBy("rows", "held0", "held1").agg(F.min("bucket").alias("bucket"))
+    apart = apart.select("bucket", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("parts"))
+    rest = rest.join(apart, "bucket").join(sketches, "id").withColumn("part", F.pmod(F.hash("id"), "parts"))
+    rest = rest.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = rest.select("bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "id", "label", "n", "profile")
+    some = materialise(_in_blocks(blocks, _plausible_members, blocks.schema))
+    more = _in_blocks(some.join(full_sets(some.select("id")), "id"), _similar_members, f"a {id_type}, b {id_type}")
     labels = components_of_links(links.unionByName(more))
 
     reached = firsts.join(labels, F.col("first") == F.col("node"), "left").select("key", F.coalesce("label", "first").alias("component_id"))
     own = F.col("id").cast("string").cast("binary")  # rows without words must not meet in one task
-    out = named.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key")).otherwise(own).alias("key")).join(reached, "key", "left")
-    return out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    out = described.select("id", "n", F.when(F.col("n") > 0, F.col("key")).otherwise(own).alias("key")).join(reached, "key", "left")
+    return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
