@@ -22,12 +22,13 @@ from starledger.functions.text import account_category, digits_only, transaction
 from starledger.operators import describe, filters
 from starledger.operators.dedup import latest_by_key
 from starledger.operators.lookup import left_lookup
-from starledger.plans import cleanse, customers, incremental, pipeline, reports, segments, star
+from starledger.plans import cleanse, corrections, customers, incremental, pipeline, reports, segments, star
 from starledger.plans.cleanse import DEFAULT_ALLOWED_ACCOUNT_TYPES, DEFAULT_RUN_TS
 from starledger.plans.schemas import HISTORY_SCHEMA
 from starledger.session import work_dir
 from starledger.sources import discovery, replay
-from starledger.sources.ingest import read_staging
+from starledger.sources.ingest import read_staging, read_staging_raw
+from starledger.sources.landing import staging_rows
 from starledger.sources.tables import CURATED, STAGING, TRANSFORMED, TableStore, materialise
 from starledger.sources.feeds import ACCOUNTS, CUSTOMERS, SOURCE_FILE, TRANSACTIONS
 from starledger.sources.snapshot import BALANCE_TABLE, LANDING_TABLES, read_feed_table, read_listing, read_snapshot_table
@@ -557,10 +558,36 @@ def refresh_fact_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.read_curated(store, "fact_transactions")
 
 
+def withdraw_feed_file(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """The fact after one transactions file, by default the last by name, was taken back out of the
+    stored tables."""
+    store = _store(spark)
+    feeds = {f: read_feed_table(spark, folder, f) for f in ("customers", "accounts", "transactions")}
+    staged = staging_rows(feeds["transactions"], TRANSACTIONS, DEFAULT_RUN_TS)
+    store.append(staged, STAGING, TRANSACTIONS.staging_table, TRANSACTIONS.partition_columns)
+    pipeline.cleanse_all(store, feeds, hmac_key(spark), DEFAULT_RUN_TS)
+    pipeline.build_star_schema(store, DEFAULT_RUN_TS)
+    chosen = file_name or feeds["transactions"].where(TRANSACTIONS.owns(SOURCE_FILE)).agg(F.max(SOURCE_FILE)).first()[0]
+    corrections.withdraw_transactions_file(store, chosen, DEFAULT_RUN_TS)
+    return pipeline.read_curated(store, "fact_transactions")
+
+
+def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customer rows after everyone without an account was erased from all stored tables."""
+    store, key = _store(spark), hmac_key(spark)
+    rows = read_feed_table(spark, folder, "customers").where(CUSTOMERS.owns(SOURCE_FILE))
+    store.append(staging_rows(rows, CUSTOMERS, DEFAULT_RUN_TS), STAGING, CUSTOMERS.staging_table)
+    pipeline.write_cleansed(store, "customers", cleanse.cleanse_customers(read_staging_raw(store, CUSTOMERS), key))
+    store.overwrite(star.dim_customers(pipeline.read_cleansed(store, "customers")), CURATED, "dim_customers")
+    accounts = read_feed_table(spark, folder, "accounts").where(ACCOUNTS.owns(SOURCE_FILE))
+    owners = accounts.select(trim_spaces("customer_id").alias("customer_id")).where("customer_id is not null")
+    requests = rows.select(trim_spaces("customer_id").alias("customer_id")).distinct().join(owners, "customer_id", "left_anti")
+    corrections.erase_customers(store, requests, key)
+    return read_staging_raw(store, CUSTOMERS).select(*CUSTOMERS.columns, SOURCE_FILE)
+
+
 # Customer views
 
-HISTORY_TABLE = "dim_customer_address_history"
-HISTORY_DAYS_TABLE = "customer_address_days"
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -574,14 +601,14 @@ def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_feed_table(spark, folder, "customers")
     first, second = landed_batches(rows, read_listing(spark, folder), BATCH_SPLIT)
     history, days = customers.build_scd2_history(first)
-    store.overwrite(history, CURATED, HISTORY_TABLE)
-    store.overwrite(days, TRANSFORMED, HISTORY_DAYS_TABLE)
-    stored_history = store.read(CURATED, HISTORY_TABLE, HISTORY_SCHEMA)
-    stored_days = store.read(TRANSFORMED, HISTORY_DAYS_TABLE)
+    store.overwrite(history, CURATED, customers.HISTORY_TABLE)
+    store.overwrite(days, TRANSFORMED, customers.HISTORY_DAYS_TABLE)
+    stored_history = store.read(CURATED, customers.HISTORY_TABLE, HISTORY_SCHEMA)
+    stored_days = store.read(TRANSFORMED, customers.HISTORY_DAYS_TABLE)
     merged, merged_days = customers.merge_scd2_history(stored_history, stored_days, second)
-    store.overwrite(materialise(merged), CURATED, HISTORY_TABLE)
-    store.overwrite(materialise(merged_days), TRANSFORMED, HISTORY_DAYS_TABLE)
-    return store.read(CURATED, HISTORY_TABLE, HISTORY_SCHEMA)
+    store.overwrite(merged, CURATED, customers.HISTORY_TABLE)
+    store.overwrite(merged_days, TRANSFORMED, customers.HISTORY_DAYS_TABLE)
+    return store.read(CURATED, customers.HISTORY_TABLE, HISTORY_SCHEMA)
 
 
 def transactions_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,7 +178,7 @@ def daily_star_refresh(
     """Ingest new landing files, rebuild the cleansed tables from all of staging, and rebuild the
     star schema; report every written table. Rerunning without new files changes nothing.
     The session's shuffle partition count is sized from the staged data before cleansing."""
-    ingest_all(spark, store, landing_dir, run_ts)
+    ingest_all(spark, store, landing_dir, run_ts, key)
     staged = {f.name: read_staging_raw(store, f) for f in (CUSTOMERS, ACCOUNTS, TRANSACTIONS)}
     size_shuffle_partitions(spark, sum(estimated_size_bytes(df) or 0 for df in staged.values()))
     cleansed = cleanse_all(store, staged, key, run_ts)

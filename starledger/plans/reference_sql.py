@@ -3,7 +3,8 @@
 Each query's statement lives in `sql/<query>.sql`, beside this module, written against views named
 after the landing tables (`customer_feed`, `account_feed`, `txn_feed`, `feed_files`). A statement
 whose first line is `-- with: star_base` (or `-- with recursive: star_base`) is prefixed with the shared cleansing and star-schema
-common table expressions of `sql/star_base.sql`. They serve as independent tests of the Spark
+common table expressions of `sql/star_base.sql`. `-- without the last transactions file: star_base` does
+the same over the rows of the other files. They serve as independent tests of the Spark
 plans; the Spark plans never execute them.
 """
 
@@ -14,7 +15,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 _BASE_MARK = "-- with: star_base"
 _RECURSIVE_BASE_MARK = "-- with recursive: star_base"
-
+_EARLIER_FILES_MARK = "-- without the last transactions file: star_base"
 
 # The landing tables as the shared expressions read them.
 FEED_SOURCES = """customer_src AS (SELECT * FROM customer_feed),
@@ -23,6 +24,13 @@ txn_src AS (SELECT * FROM txn_feed),
 """
 
 
+_EARLIER_FILES = FEED_SOURCES.replace(
+    "FROM txn_feed",
+    """FROM txn_feed WHERE source_file <> (
+  SELECT max(source_file) FROM txn_feed WHERE starts_with(source_file, 'transactions') AND ends_with(source_file, '.csv'))""",
+)
+
+
 def star_base(sources: str = FEED_SOURCES) -> str:
     """The shared common table expressions, reading the given source expressions."""
     return sources + (SQL_DIR / "star_base.sql").read_text()
@@ -37,4 +45,6 @@ def reference_sql(name: str) -> str:
     for mark, head in ((_BASE_MARK, "WITH"), (_RECURSIVE_BASE_MARK, "WITH RECURSIVE")):
         if body.startswith(mark):
             return f"{head}\n{star_base()}\n{body[len(mark):].lstrip()}"
+    if body.startswith(_EARLIER_FILES_MARK):
+        return f"WITH\n{star_base(_EARLIER_FILES)}\n{body[len(_EARLIER_FILES_MARK):].lstrip()}"
     return body

@@ -94,7 +94,7 @@ def replay_stretch(
         .agg(F.max("mark").alias("mark"))
         .withColumn("replayed_until", F.lit(end))
     )
-    store.overwrite(materialise(advanced), CONTROL, REPLAY_STATE)
+    store.overwrite(advanced, CONTROL, REPLAY_STATE)
 
 
 def replayed_decisions(store: TableStore, listing: DataFrame, first_run=DEFAULT_FIRST_RUN, last_run=DEFAULT_LAST_RUN) -> DataFrame:

@@ -9,7 +9,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger.sources import ingest
 from starledger.sources.feeds import ACCOUNTS, TRANSACTIONS
@@ -75,33 +77,57 @@ def test_file_arrival_sequence(spark):
     assert row["ingestion_timestamp"] == dt.datetime(2025, 1, 1)
 
 
-def test_interrupted_run_loads_nothing_twice(spark):
-    landing = scratch(spark, "landing")
-    store = TableStore(spark, scratch(spark, "warehouse"))
-    write(landing, "accounts_20240101_0001.csv", HEADER + "1,7,Savings,2020-01-01,1.00\n")
-    write(landing, "accounts_20240102_0001.csv", HEADER + "2,7,Savings,2020-01-01,1.00\n2,7,Savings,2020-01-01,1.00\n")
-    ingest.ingest_feed(spark, store, landing, "accounts", RUN, record=False)
-    assert ingest.recorded_mark(store, ACCOUNTS) is None
-    again = ingest.ingest_feed(spark, store, landing, "accounts", RUN)
-    assert again.files_loaded == 2 and again.mark == "accounts_20240102_0001.csv"
-    assert ingest.read_staging(store, ACCOUNTS).count() == 3
+def stopped_before_its_switch(spark, warehouse: str) -> TableStore:
+    """A store whose writes end before they come into force."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    store = TableStore(spark, warehouse)
+    store._switch = stop
+    return store
 
 
-def test_run_stopped_during_its_write_loses_nothing(spark):
+def test_interrupted_run_loads_nothing_twice(spark):
     landing, warehouse = scratch(spark, "landing"), scratch(spark, "warehouse")
     store = TableStore(spark, warehouse)
     header = "transaction_id,account_id,transaction_date,transaction_type,amount,description\n"
     write(landing, "transactions_1.csv", header + "1,7,2024-01-01,Deposit,1.00,a\n")
     ingest.ingest_feed(spark, store, landing, "transactions", RUN)
     write(landing, "transactions_2 [1] 5%.csv", header + "2,7,2024-01-01,Deposit,1.00,a\n3,7,2024-01-02,Deposit,1.00,a\n")
-    ingest.ingest_feed(spark, store, landing, "transactions", RUN, record=False)
-    half = f"{warehouse}/staging/{TRANSACTIONS.staging_table}/load=1"
-    os.rename(f"{half}/transaction_date=2024-01-02", f"{half}/_not_committed")
+    with pytest.raises(InterruptedError):
+        ingest.ingest_feed(spark, stopped_before_its_switch(spark, warehouse), landing, "transactions", RUN)
     write(landing, "transactions_3.csv", header + "4,7,2024-01-03,Deposit,1.00,a\n")
-    assert ingest.read_staging(store, TRANSACTIONS).count() == 2
+    assert ingest.recorded_mark(store, TRANSACTIONS) == "transactions_1.csv"
+    assert ingest.read_staging(store, TRANSACTIONS).count() == 1
     load = ingest.ingest_feed(spark, store, landing, "transactions", RUN)
     assert (load.files_loaded, load.rows_loaded, load.mark) == (2, 3, "transactions_3.csv")
     assert sorted(r[0] for r in ingest.read_staging(store, TRANSACTIONS).select("transaction_id").collect()) == ["1", "2", "3", "4"]
+    assert len(store.superseded(STAGING, TRANSACTIONS.staging_table)) == 1
+
+
+def test_failed_overwrite_leaves_the_table(spark):
+    store = TableStore(spark, scratch(spark, "warehouse"))
+    rows = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-02")], "v int, day string")
+    store.overwrite(rows, TRANSFORMED, "t", ("day",))
+    broken = rows.withColumn("v", F.when(F.col("v") == 2, F.raise_error(F.lit("made up for the test")).cast("int")).otherwise(9))
+    for replace in (None, ["2024-01-01", "2024-01-02"]):
+        with pytest.raises(Exception, match="made up"):
+            store.overwrite(broken, TRANSFORMED, "t", ("day",), replace=replace)
+        assert sorted(r.v for r in store.read(TRANSFORMED, "t").collect()) == [1, 2]
+
+
+def test_a_table_can_be_written_back_to_itself(spark):
+    store = TableStore(spark, scratch(spark, "warehouse"))
+    schema = T.StructType().add("v", "integer").add("day", "string")
+    store.overwrite(spark.createDataFrame([(1, "a=b/c"), (2, "x"), (3, None)], schema), TRANSFORMED, "t", ("day",))
+    stored = store.read(TRANSFORMED, "t", schema)
+    store.overwrite(stored.where("v != 2").withColumn("v", F.col("v") * 10), TRANSFORMED, "t", ("day",), replace=["a=b/c", None, "x"])
+    store.append(spark.createDataFrame([(4, "y")], schema), TRANSFORMED, "t", ("day",))
+    store.overwrite(spark.createDataFrame([(5, None)], schema), TRANSFORMED, "t", ("day",), replace=[None])
+    assert sorted(map(tuple, store.read(TRANSFORMED, "t", schema).collect()), key=str) == [(10, "a=b/c"), (4, "y"), (5, None)]
+    store.overwrite(stored.limit(0), TRANSFORMED, "t", ("day",), replace=["a=b/c", "y", None])
+    assert store.read(TRANSFORMED, "t", schema).count() == 0
 
 
 def test_missing_tables_read_empty_with_schema(spark):
