@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.fingerprints import fingerprint_bytes, likeness, pack_text
@@ -20,23 +20,39 @@ from starledger.llm.words import chunks
 SCHEMA = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
+#: Documents of a range, about.
+RANGE_ROWS = 5000
+
+
+def range_starts(ids: DataFrame) -> list[int]:
+    """The smallest `doc_id` of each of some ranges that hold about equally many documents."""
+    count = max(ids.sparkSession.sparkContext.defaultParallelism, -(-ids.count() // RANGE_ROWS))
+    # Quantiles are rounded, so they only divide the ids; each range then names its own first one.
+    near = ids.select(F.col("doc_id").cast("double")).approxQuantile("doc_id", [i / count for i in range(1, count)], 0.1 / count)
+    starts = ids.where("doc_id is not null").groupBy(_range_of(sorted({int(b) for b in near})).alias("range")).agg(F.min("doc_id").alias("start"))
+    return sorted(r.start for r in starts.collect())
+
+
+def _range_of(starts: list[int]) -> Column:
+    """How many of the starts are not above the document's id. None is above a missing id."""
+    return F.size(F.filter(F.array(*[F.lit(s) for s in starts]).cast("array<long>"), lambda s: s <= F.col("doc_id")))
+
+
 def edited_fingerprints(docs: DataFrame, replaced: int = 4) -> DataFrame:
     """For each document, in ascending order of `doc_id`, the fingerprint of its text and of the
     text whose last 1/`replaced` is exchanged for the start of the next document's text, and their
-    likeness. The first document follows the last. Of equal ids, the smaller text comes first."""
-    count = max(2, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bounds = sorted(set(docs.select(F.col("doc_id").cast("double")).approxQuantile("doc_id", [i / count for i in range(count)], 0.1 / count)))
-    bounds = [int(b) for b in bounds] or [0]
-    lowest = docs.agg(F.min("doc_id")).first()[0]
-    bounds[0] = lowest if lowest is not None else 0
-    starts = F.array(*[F.lit(b) for b in bounds])
-    at = F.size(F.filter(starts, lambda b: b <= F.col("doc_id"))) - 1
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), at.alias("range"))
-    before = F.pmod(F.col("range") - 1, F.lit(len(bounds)))
+    likeness. The first document follows the last. Documents without an id come first. Of equal ids,
+    the smaller text comes first."""
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    starts = range_starts(rows.select("doc_id"))
+    count = max(1, len(starts))
+    rows = rows.withColumn("range", _range_of(starts[1:]))
+    before = F.pmod(F.col("range") - 1, F.lit(count))
     both = F.array(F.struct(F.col("range"), F.lit(False).alias("after")), F.struct(before.cast("int").alias("range"), F.lit(True).alias("after")))
-    places = F.when(F.array_contains(starts, F.col("doc_id")), both).otherwise(F.slice(both, 1, 1))
+    is_start = F.col("doc_id").isNull() | F.col("doc_id").isin(starts)
+    places = F.when(is_start, both).otherwise(F.slice(both, 1, 1))
     dealt = rows.select("doc_id", "text", F.explode(places).alias("place")).select("doc_id", "text", "place.*")
-    ordered = dealt.repartition("range").sortWithinPartitions("range", "after", "doc_id", "text")
+    ordered = dealt.repartition(count, "range").sortWithinPartitions("range", "after", "doc_id", "text")
     return ordered.mapInArrow(lambda batches: _edit(batches, replaced), SCHEMA)
 
 
