@@ -13,6 +13,8 @@ Similar lines are linked, and each connected component keeps its first line in t
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,14 @@ from starledger.operators.components import components_of_links
 from starledger.sources.tables import materialise
 
 SHINGLE_BYTES = 12
-SIMILARITY = 0.8
+PERCENT = 80
 #: A pair at the required similarity shares a band with a probability of 98.6%, one of 0.9 with 99.96%.
 BANDS, BAND_ROWS = 6, 3
 #: Bounds of a block of lines that are all compared with each other or with those of another block.
 BLOCK_ROWS, BLOCK_SHINGLES = 500, 1 << 20
+#: MinHashes that two lines of a bucket must share to be compared. A pair at the required similarity
+#: has three of them in common already, and fewer than this in all with a probability of 0.08%.
+LEAST_SHARED = 10
 
 
 def _places(data: Column) -> Column:
@@ -51,18 +56,40 @@ def _orders() -> list[int]:
 
 def similar(one: str, two: str) -> Column:
     """Whether two columns of different shingles are similar enough."""
-    common = F.size(F.array_intersect(one, two))
-    return common >= SIMILARITY * (F.size(one) + F.size(two) - common)
+    sizes, larger = F.size(one) + F.size(two), F.greatest(F.size(one), F.size(two))
+    # The common share of both sizes is compared, so that the intersection is named, and made, once.
+    near_in_size = 100 * (sizes - larger) >= PERCENT * larger
+    return near_in_size & (F.size(F.array_intersect(one, two)) * (100 + PERCENT) >= PERCENT * sizes)
+
+
+def _packed(hashes: list[str]) -> list[Column]:
+    """The last byte of each MinHash, those of two bands in a 64-bit integer."""
+    last = [F.col(h).bitwiseAND(F.lit(255)) for h in hashes]
+    step = 2 * BAND_ROWS
+    return [reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft(h, 8 * i) for i, h in enumerate(last[at : at + step])]) for at in range(0, len(last), step)]
+
+
+def _shared(one: str, two: str, n: int) -> Column:
+    """In how many MinHashes two lines agree, going by their last bytes."""
+
+    def different(at: int) -> Column:
+        bits = F.col(f"{one}{at}").bitwiseXOR(F.col(f"{two}{at}"))
+        for shift in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+
+    return F.lit(BANDS * BAND_ROWS) - reduce(lambda a, b: a + b, [different(at) for at in range(n)])
 
 
 def bucket_members(lines: DataFrame) -> DataFrame:
-    """Lines (`key`, with their number of `shingles`) that agree with others in a band of MinHashes, one
+    """Lines (`key`, with their number of `shingles` and `packed` MinHashes) that agree with others in a band of MinHashes, one
     row for each such `bucket`, with the `first` line of the bucket and the one `before`."""
     data = lines.select("key", F.col("line").cast("binary").alias("data"))
     shingles = data.select("key", "data", F.explode(_places(F.col("data"))).alias("place")).select("key", "place", _shingle(F.col("data"), F.col("place")).alias("hash"))
     smallest = [F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"m{i}") for i, seed in enumerate(_orders())]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    rows = shingles.groupBy("key").agg(F.max("place").alias("shingles"), *smallest).select("key", "shingles", F.explode(F.array(*bands)).alias("bucket"))
+    packed = [h.alias(f"packed{i}") for i, h in enumerate(_packed([f"m{i}" for i in range(BANDS * BAND_ROWS)]))]
+    rows = shingles.groupBy("key").agg(F.max("place").alias("shingles"), *smallest).select("key", "shingles", *packed, F.explode(F.array(*bands)).alias("bucket"))
     in_bucket = Window.partitionBy("bucket").orderBy(F.col("key").bitwiseXOR(F.col("bucket")))
     near = {"before": F.lag("key").over(in_bucket), "after": F.lead("key").over(in_bucket), "first": F.first("key").over(in_bucket)}
     return rows.withColumns(near).where("before is not null or after is not null").drop("after")
@@ -81,22 +108,24 @@ def _first_links(members: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _links_between(labels: DataFrame, members: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs of labels of different components with similar lines in one bucket."""
-    rest = members.join(labels.withColumnRenamed("node", "key"), "key", "left").select("key", "bucket", "shingles", F.coalesce("label", "key").alias("label"))
+    rest = members.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
     size = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("shingles") / BLOCK_SHINGLES)
     apart = rest.groupBy("bucket").agg(F.ceil(size).cast("int").alias("parts"), F.count(F.lit(1)).alias("rows"), F.min("label").alias("least"), F.max("label").alias("most"))
     rest = rest.join(apart.where("rows > 2 and least != most").select("bucket", "parts"), "bucket").join(lines, "key")
     rest = rest.withColumn("part", F.pmod(F.hash("key"), "parts"))
+    packed = [c for c in members.columns if c.startswith("packed")]
 
     def side(end: str, low: Column, high: Column) -> DataFrame:
         # The lines are dealt out as text, since their shingles take several times the space.
-        dealt = rest.select("bucket", low.alias("low"), high.alias("high"), "key", "label", "line").repartition("bucket", "low", "high")
-        return dealt.select("bucket", "low", "high", *[F.col(c).alias(f"{c}_{end}") for c in ("key", "label")], line_shingles(F.col("line")).alias(f"set_{end}"))
+        dealt = rest.select("bucket", low.alias("low"), high.alias("high"), "key", "label", *packed, "line").repartition("bucket", "low", "high")
+        return dealt.select("bucket", "low", "high", *[F.col(c).alias(f"{c}_{end}") for c in ("key", "label")], *[F.col(c).alias(f"{end}{i}") for i, c in enumerate(packed)], line_shingles(F.col("line")).alias(f"set_{end}"))
 
     part = F.col("part")
     one = side("a", part, F.explode(F.sequence(part, F.col("parts") - 1)))
     two = side("b", F.explode(F.sequence(F.lit(0), part)), part)
-    pairs = one.hint("merge").join(two, ["bucket", "low", "high"]).where("label_a != label_b and (low < high or key_a < key_b)")
-    return pairs.where(similar("set_a", "set_b")).select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct()
+    worth = F.expr("label_a != label_b and (low < high or key_a < key_b)") & (_shared("a", "b", len(packed)) >= LEAST_SHARED)
+    pairs = one.hint("merge").join(two, ["bucket", "low", "high"]).where(worth & similar("set_a", "set_b"))
+    return pairs.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct()
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
