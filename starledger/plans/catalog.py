@@ -300,13 +300,12 @@ def join_customer_via_account(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_date_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star(spark, folder)
-    return star.attach_date_key(s.int_transactions, s.dim_date).select("transaction_id", "transaction_date", "dim_date_id")
+    # The stored dimension has its own size, and is small; that of a derived one is taken for the feed's.
+    return star.attach_date_key(Star(spark, folder).int_transactions, dim_date(spark, folder)).select("transaction_id", "transaction_date", "dim_date_id")
 
 
 def join_type_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star(spark, folder)
-    return star.attach_type_key(s.int_transactions, s.dim_transaction_type).select(
+    return star.attach_type_key(Star(spark, folder).int_transactions, dim_transaction_type(spark, folder)).select(
         "transaction_id", "transaction_type", "dim_transaction_type_id"
     )
 
