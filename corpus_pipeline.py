@@ -29,26 +29,37 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_SCORE)
 
 
+def held(docs: DataFrame) -> DataFrame:
+    """The documents' text, source and ids, with all other columns in one, whatever their names."""
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    return docs.select(others, "doc_id", "text", *[c for c in docs.columns if c == "source"], row_id().alias("row"))
+
+
+def released(rows: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """Rows made by `held`, with the columns of `docs` again, some of them with new values."""
+    return rows.select(*[new.get(c, F.col("text") if c == "text" else F.col("others")[c]).alias(c) for c in docs.columns])
+
+
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that equal or resemble an earlier one. Those left without any line go."""
-    left = drop_repeated_lines(docs)
-    return left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = drop_repeated_lines(held(docs)).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return released(left, docs, n_chars=F.length("text").cast("long"))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once if its row is repeated."""
-    rows = docs.withColumn("row", row_id())
+    rows = held(docs)
     first = near_duplicates(rows, "row").where("row = component_id").select("row")
-    return rows.join(first, "row", "left_semi").dropDuplicates(["row", "text"]).select(*docs.columns)
+    return released(rows.join(first, "row", "left_semi").dropDuplicates(["row", "text"]), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: some not at all, some several times."""
-    rows = docs.withColumn("row", row_id())
+    rows = held(docs)
     mixed = mix_sources(rows, lambda place: SOURCE_WEIGHTS[place % len(SOURCE_WEIGHTS)], id_col="row")
     repeats = mixed.where("repeats > 0").groupBy("row").agg(F.max("repeats").alias("repeats"))
     taken = rows.join(repeats, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
-    return taken.select(*docs.columns)
+    return released(taken, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
