@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpus_pipeline import keep_one_near_duplicate, mix_to_weights
+from corpus_pipeline import keep_one_near_duplicate, mix_to_weights, remove_repeated_lines
 from starledger.llm.queries import exact_copies
 
 A, B, C, D = (" ".join(f"{name}{i}" for i in range(20)) for name in "abcd")
@@ -28,6 +28,16 @@ def test_mixing_takes_each_row_once(spark, docs):
     assert texts(mix_to_weights(spark, docs, "")) == texts(docs)
 
 
+@pytest.mark.parametrize("stage", [remove_repeated_lines, keep_one_near_duplicate, mix_to_weights])
+def test_stages_keep_columns_of_any_name(spark, stage):
+    names = ("row", "repeats", "copy", "n_removed", "n_lines", "others", "component_id")
+    rows = [(i, text, "web", *(f"{i} {n}" for n in names)) for i, text in ((1, A), (2, B), (3, C))]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == rows
+
+
 def test_exact_copies_have_a_row_each(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     rows = exact_copies(spark, str(tmp_path)).collect()
