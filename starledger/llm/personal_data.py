@@ -11,6 +11,7 @@ in a bounded draw of texts; it adds spans and never removes one.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,18 +23,25 @@ from pyspark.sql import functions as F
 from starledger.llm.words import chunks, split_words
 
 KINDS = ("email", "ip", "card", "phone")
+#: What may stand before the at sign of an e-mail address, and what must follow it.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: The other kinds. An IP address starts where a run of digits does, so a long run is read once.
 PATTERNS = (
-    re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     re.compile(r"[0-9]([\x20-]?[0-9])+"),
     re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 )
-NEEDED = ("@", ".", "", "+")
+NEEDED = (".", "", "+")
 #: Texts that the field is trained on, drawn by a hash of their id.
 LEARN_ROWS = 3000
+#: Longer texts, in code points, are not trained on.
+LEARN_LENGTH = 100_000
 #: Probability from which a label of the field becomes a span.
 SURE = 0.95
 ROUNDS = 8
+#: Apart by this, the places of all texts of a batch share one line of numbers.
+TEXT_STEP = 1 << 40
 Span = tuple[int, int, int]
 
 
@@ -49,14 +57,27 @@ def luhn(digits: str) -> bool:
 def _holds(kind: int, found: str) -> bool:
     if kind == 1:
         return all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in found.split("."))
-    digits = _digits(found) if kind else ""
-    return kind == 0 or (16 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 8 <= len(digits) <= 15)
+    digits = _digits(found)
+    return 16 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 8 <= len(digits) <= 15
+
+
+def _addresses(text: str) -> Iterator[Span]:
+    """E-mail addresses, found from each at sign outwards, so that text without any is passed over."""
+    free, sign = 0, text.find("@")
+    while sign >= 0:
+        start = free + len(text[free:sign].rstrip(MAILBOX))
+        found = DOMAIN.match(text, sign + 1) if start < sign else None
+        if found:
+            yield 0, start, found.end()
+        free = found.end() if found else sign + 1
+        sign = text.find("@", free)
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """(kind, start, end) of all that the patterns find, by kind, then place, in code points."""
-    out = []
-    for kind, (pattern, needed) in enumerate(zip(PATTERNS, NEEDED, strict=True)):
+    """(kind, start, end) of all that the patterns find, by kind, then place, in code points. Takes time
+    in proportion to the text."""
+    out = list(_addresses(text))
+    for kind, (pattern, needed) in enumerate(zip(PATTERNS, NEEDED, strict=True), 1):
         if needed in text:
             out += [(kind, *m.span()) for m in pattern.finditer(text) if _holds(kind, m[0])]
     return out
@@ -139,13 +160,25 @@ class SkipChainField:
         return belief / belief.sum(axis=1, keepdims=True)
 
 
+def pattern_labels(nodes: Nodes, spans: list[list[Span]]) -> np.ndarray:
+    """For each word 1 + the first kind with a span that overlaps it, else 0."""
+    labels = np.zeros(len(nodes.words), int)
+    begin = nodes.text * TEXT_STEP + nodes.start
+    end = begin + np.array([len(w) for w in nodes.words], int)
+    for kind in reversed(range(len(KINDS))):
+        places = [(t * TEXT_STEP + a, t * TEXT_STEP + b) for t, found in enumerate(spans) for k, a, b in found if k == kind]
+        if places:  # those of one kind are in order and apart
+            starts, ends = np.array(places).T
+            last = np.searchsorted(starts, end) - 1
+            labels[(last >= 0) & (ends[last] > begin)] = kind + 1
+    return labels
+
+
 def train_field(texts: Sequence[str | None]) -> SkipChainField:
     """Fits the field so that each label is likely given its word and the labels of linked words."""
     nodes = find_nodes(pa.array(texts, pa.large_string()))
     spans = [pattern_spans(t or "") for t in texts]
-    labels = np.array(
-        [next((k + 1 for k, a, b in spans[t] if a < s + len(w) and b > s), 0) for t, s, w in zip(nodes.text.tolist(), nodes.start.tolist(), nodes.words, strict=True)], int
-    )
+    labels = pattern_labels(nodes, spans)
     n, hot = len(KINDS) + 1, np.eye(len(KINDS) + 1)
     width = len(word_features(""))
     around = []
@@ -173,11 +206,11 @@ def find_spans(texts: pa.Array, field: SkipChainField) -> list[tuple[list[Span],
     nodes = find_nodes(texts)
     if nodes.words:
         chance = field.marginals(nodes)
-        for i in np.flatnonzero(chance[:, 1:].max(axis=1) >= SURE):
+        for i in np.flatnonzero((chance[:, 1:].max(axis=1) >= SURE) & (pattern_labels(nodes, base) == 0)):
             core = nodes.words[i].strip(".,;:!?\"'*#$%&|<>[]{}")
             start = int(nodes.start[i]) + nodes.words[i].find(core)
             t, end = int(nodes.text[i]), start + len(core)
-            if core and not any(a < end and b > start for _, a, b in base[t]):
+            if core:
                 every[t].append((int(chance[i, 1:].argmax()), start, end))
     return [(b, sorted(e)) for b, e in zip(base, every, strict=True)]
 
@@ -200,7 +233,9 @@ def personal_data(docs: DataFrame, field: SkipChainField, id_col: str = "doc_id"
 
 
 def learn_field(docs: DataFrame, limit: int = LEARN_ROWS, id_col: str = "doc_id", text_col: str = "text") -> SkipChainField:
-    """Trains on a bounded draw of texts by a hash of their id."""
-    drawn = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(limit)
-    rows = docs.select(id_col, text_col).join(F.broadcast(drawn), id_col, "left_semi").collect()
-    return train_field([r[1] for r in sorted(rows, key=lambda r: (r[0], r[1] or ""))])
+    """Trains on at most `limit` texts of at most `LEARN_LENGTH` code points, drawn by a hash of their id. Of
+    texts that share an id, only the least is drawn; those without one are not."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= LEARN_LENGTH)
+    drawn = texts.where("id is not null").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(limit)
+    rows = texts.join(F.broadcast(drawn), "id", "left_semi").groupBy("id").agg(F.min("text")).collect()
+    return train_field([r[1] for r in sorted(rows)])
