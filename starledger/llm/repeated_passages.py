@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.repeats import Alphabet, covered, join_symbols, repeated_stretches
+from starledger.llm.repeats import Alphabet, covered, join_symbols, repeated_stretches, with_own_ids
 from starledger.llm.suffixes import suffix_ranks
 from starledger.llm.words import chunks, keys, split_words
 
@@ -101,9 +101,9 @@ WORDS = Alphabet(_symbols, _gram_hashes, GRAM_WORDS)
 def drop_repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: its id, `n_words`, `n_removed` and `kept`, the words outside every
     window of `length` words that also starts elsewhere, joined by spaces. NULL counts as empty.
-    Ids must be unique; texts with fewer words than a window keep them all."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = repeated_stretches(texts, WORDS, length, lambda parts, windows: windows_found_again(parts, windows, length))
+    Ids may be missing or repeated; texts with fewer words than a window keep them all."""
+    texts = with_own_ids(docs.select(F.col(id_col).alias("name"), F.col(text_col).alias("text")))
+    found = repeated_stretches(texts.select("id", "text"), WORDS, length, lambda parts, windows: windows_found_again(parts, windows, length))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,9 +116,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc
                     stay = np.flatnonzero(~gone) + a
                     rows.append((b - a, int(gone.sum()), b" ".join([raw[s:e] for s, e in zip(words.starts[stay].tolist(), words.ends[stay].tolist(), strict=True)]).decode()))
                 n, removed, kept = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["id", "n_words", "n_removed", "kept"])
+                yield pa.RecordBatch.from_arrays([part.column("name"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["name", "n_words", "n_removed", "kept"])
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    out = texts.join(found, "id", "left").mapInArrow(keep, f"id {id_type}, n_words long, n_removed long, kept string")
-    return out.withColumnRenamed("id", id_col)
+    id_type = texts.schema["name"].dataType.simpleString()
+    out = texts.join(found, "id", "left").mapInArrow(keep, f"name {id_type}, n_words long, n_removed long, kept string")
+    return out.withColumnRenamed("name", id_col)
 

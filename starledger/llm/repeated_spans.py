@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.repeats import Alphabet, covered, join_symbols, repeated_stretches
+from starledger.llm.repeats import Alphabet, covered, join_symbols, repeated_stretches, with_own_ids
 from starledger.llm.suffixes import common_prefixes, suffix_ranks
 from starledger.llm.words import chunks, keys, text_bytes
 
@@ -78,10 +78,10 @@ BYTES = Alphabet(text_bytes, _gram_hashes, GRAM_BYTES)
 
 def drop_repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: its id, `n_bytes`, `n_removed`, `n_spans` and `kept`, the bytes outside
-    every string of `length` bytes that also starts elsewhere. NULL counts as empty. Ids must be unique.
-    `kept` is binary, since a span may end inside a character."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = repeated_stretches(texts, BYTES, length, lambda parts, windows: windows_found_again(parts, windows, length))
+    every string of `length` bytes that also starts elsewhere. NULL counts as empty. Ids may be
+    missing or repeated. `kept` is binary, since a span may end inside a character."""
+    texts = with_own_ids(docs.select(F.col(id_col).alias("name"), F.col(text_col).alias("text")))
+    found = repeated_stretches(texts.select("id", "text"), BYTES, length, lambda parts, windows: windows_found_again(parts, windows, length))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,8 +93,8 @@ def drop_repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_i
                     spans = int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
                     rows.append((b - a, int(gone.sum()), spans, data[a:b][~gone].tobytes()))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), *columns], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+                yield pa.RecordBatch.from_arrays([part.column("name"), *columns], names=["name", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    out = texts.join(found, "id", "left").mapInArrow(keep, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
-    return out.withColumnRenamed("id", id_col)
+    id_type = texts.schema["name"].dataType.simpleString()
+    out = texts.join(found, "id", "left").mapInArrow(keep, f"name {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return out.withColumnRenamed("name", id_col)

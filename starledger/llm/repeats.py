@@ -133,6 +133,15 @@ def _counted_windows(docs: DataFrame, alphabet: Alphabet, length: int, anchors:
     return runs.groupBy("id").agg(F.collect_list("hit").alias("hits"))
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """`docs` has `name` and `text`. Adds `id`, which no two rows share: the name, if every row has one of its
+    own; otherwise numbers, stored with the rows so that they stay the same in every pass."""
+    shared = docs.groupBy("name").count().where("count > 1 or name is null")
+    if shared.isEmpty():
+        return docs.withColumn("id", F.col("name"))
+    return materialise(docs.withColumn("id", F.monotonically_increasing_id()))
+
+
 def repeated_stretches(docs: DataFrame, alphabet: Alphabet, length: int, solve: Callable[[list[np.ndarray], list[int]], list[np.ndarray]]) -> DataFrame:
     """`docs` has `id` and `text`. Returns (`id`, `stretches`): for each document with a window that
     also starts elsewhere, the runs of such windows as [first, last] pairs of starts, unordered."""
