@@ -22,7 +22,9 @@ from starledger.functions.text import account_category, digits_only, transaction
 from starledger.operators import describe, filters
 from starledger.operators.dedup import latest_by_key
 from starledger.operators.lookup import left_lookup
-from starledger.plans import cleanse, corrections, customers, incremental, pipeline, reports, segments, star
+from starledger.plans import (
+    cleanse, corrections, customers, day_summaries, incremental, pipeline, reports, segments, star, transaction_index,
+)
 from starledger.plans.cleanse import DEFAULT_ALLOWED_ACCOUNT_TYPES, DEFAULT_RUN_TS
 from starledger.plans.schemas import HISTORY_SCHEMA
 from starledger.session import work_dir
@@ -557,6 +559,32 @@ def refresh_fact_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.read_curated(store, "fact_transactions")
 
 
+def transaction_id_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the stored fact of the first batch keeps the transactions that the second one names again. The
+    second batch is then stored and indexed as well."""
+    store, listing, key = _store(spark), read_listing(spark, folder), hmac_key(spark)
+    split = {f: landed_batches(read_feed_table(spark, folder, f), listing, REFRESH_SPLIT) for f in ("customers", "accounts", "transactions")}
+    incremental.build_from_batch(store, {f: b[0] for f, b in split.items()}, DEFAULT_RUN_TS, key)
+    found = transaction_index.find_transactions(store, split["transactions"][1].where(TRANSACTIONS.owns(SOURCE_FILE)))
+    incremental.refresh_star(store, {f: b[1] for f, b in split.items()}, DEFAULT_RUN_TS, key)
+    return found
+
+
+def amount_sketches_by_day(spark: SparkSession, folder: str, window_days: int = 28) -> DataFrame:
+    """Active accounts and the spread of amounts in the `window_days` days up to each date, from stored daily
+    summaries. The last day is added to those of the days before it."""
+    store = _store(spark)
+    store.overwrite(Star(spark, folder).fact, CURATED, "fact_transactions", ("transaction_date",))
+    fact = pipeline.read_curated(store, "fact_transactions")
+    last = fact.agg(F.max("transaction_date")).first()[0]
+    day_summaries.update_day_summaries(store, fact.where(F.col("transaction_date") < F.lit(last)))
+    day_summaries.update_day_summaries(store, fact, [last])
+    summaries = store.read(CURATED, day_summaries.TABLE)
+    ranges = summaries.select(F.date_sub("transaction_date", window_days - 1).alias("first_date"), F.col("transaction_date").alias("last_date"))
+    answers = day_summaries.summarise_ranges(summaries, ranges)
+    return answers.select(F.col("last_date").alias("transaction_date"), "row_count", "approx_accounts", *day_summaries.SHARES)
+
+
 def withdraw_feed_file(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
     """The fact after one transactions file, by default the last by name, was taken back out of the
     stored tables."""

@@ -136,13 +136,14 @@ class TableStore:
         partition_by: Sequence[str] = (),
         replace: Sequence | None = None,
         observe=None,
+        note: str | None = None,
     ) -> None:
         """Replace the table's rows and schema. With `replace`, values of the first partition column, only
         those partitions are replaced, and `df` must hold no others; one without rows in `df` is gone
-        afterwards. `observe` as for `append`."""
+        afterwards. `observe` and `note` as for `append`."""
         run, old = self._write(df, layer, name, partition_by, observe), self.version(layer, name)
         kept = [] if replace is None else self._other_partitions(layer, name, old, partition_by[0], replace)
-        self._switch(layer, name, old, [*kept, run], None)
+        self._switch(layer, name, old, [*kept, run], note)
 
     def _other_partitions(self, layer: str, name: str, version: Version, column: str, values: Sequence) -> list[str]:
         """The version's partitions whose `column` has none of the values."""
