@@ -9,6 +9,7 @@ import pytest
 from starledger.functions.numbers import parse_money
 from starledger.sources.feeds import feed
 from starledger.sources.ingest import ingest_feed, read_staging
+from starledger.sources.landing import base_name
 from starledger.sources.tables import TableStore
 
 
@@ -21,6 +22,13 @@ def test_names_with_pattern_and_escape_characters_are_loaded(spark, tmp_path):
     assert sorted(r.source_file for r in read_staging(store, feed("customers")).collect()) == sorted(names)
 
 
+def test_rows_get_their_file_name_without_a_pattern_search(spark):
+    paths = spark.createDataFrame([("file:/a/b%20c/d%2B+e%201.csv",), ("plain.csv",), ("file:/a/",)], "path string")
+    names = paths.select(base_name(paths["path"]).alias("name"))
+    assert [r.name for r in names.collect()] == ["d++e 1.csv", "plain.csv", ""]
+    assert "regexp" not in names._jdf.queryExecution().analyzed().toString()
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r", "\u0085", " "])
 def test_a_number_ends_with_its_last_digit(spark, ending):
     row = spark.createDataFrame([("12.30" + ending, "12.30 ")], "bad string, good string").select(parse_money("bad"), parse_money("good")).first()
