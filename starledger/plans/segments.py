@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import REPORT_MONEY, money_sum
+from starledger.sources.tables import materialise
 
 DEFAULT_SEGMENTS = 4
 DEFAULT_SEED = 42
@@ -67,7 +68,8 @@ def customer_activity_segments(
     fact: DataFrame, dim_cust: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """One row per customer with transactions: its segment (0..k-1) and headline features."""
-    features = activity_features(fact, dim_cust)
+    # Fitting reads the features several times; each would work out the whole fact again.
+    features = materialise(activity_features(fact, dim_cust))
     model = fit_segments(features, k, seed)
     return model.transform(features).select(
         "customer_id",
