@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 from functools import partial
 
+from pyspark.sql import functions as F
 
 from starledger.plans import star
 from starledger.sources.tables import TableStore
@@ -13,6 +14,17 @@ from starledger.sources.tables import TableStore
 RUN = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 
 
+def test_without_adaptive_execution_a_partition_is_one_file(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        store.overwrite(spark.range(0, 400, 1, 8).select("id", (F.col("id") % 5).alias("day")), "transformed", "t", ("day",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 5
+    assert store.read("transformed", "t").count() == 400
+
+
 def test_keys_of_a_stored_fact_are_made_after_its_rows_are_dealt_out(spark, tmp_path):
     day = dt.date(2024, 1, 1)
     transactions = spark.createDataFrame(
