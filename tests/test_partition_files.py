@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.plans import star
 from starledger.sources.tables import TableStore
+from starledger.streaming.ingest import read_stream_staging, stream_ingest_feed
 
 RUN = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -25,6 +26,19 @@ def test_without_adaptive_execution_a_partition_is_one_file(spark, tmp_path):
     assert store.read("transformed", "t").count() == 400
 
 
+def test_a_stream_writes_one_file_for_each_date(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = "transaction_id,account_id,transaction_date,transaction_type,amount,description\n"
+    for n in range(12):
+        lines = [f"{n}-{day},1,2024-01-0{day},fee,1.00,x\n" for day in (1, 2, 3)]
+        (landing / f"transactions_20240104_{n:04}.csv").write_text(header + "".join(lines))
+    staging = tmp_path / "staging"
+    stream_ingest_feed(spark, str(landing), str(staging), str(tmp_path / "progress"), "transactions", RUN)
+    assert read_stream_staging(spark, str(staging), "transactions").count() == 36
+    assert len(list(staging.rglob("part-*.parquet"))) == 3
+
+
 def test_keys_of_a_stored_fact_are_made_after_its_rows_are_dealt_out(spark, tmp_path):
     day = dt.date(2024, 1, 1)
     transactions = spark.createDataFrame(
