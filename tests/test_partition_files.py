@@ -39,6 +39,20 @@ def test_a_stream_writes_one_file_for_each_date(spark, tmp_path):
     assert len(list(staging.rglob("part-*.parquet"))) == 3
 
 
+def test_a_small_load_is_written_by_several_tasks(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = "transaction_id,account_id,transaction_date,transaction_type,amount,description\n"
+    lines = [f"{day},1,2024-01-{day:02},fee,1.00,x\n" for day in range(1, 29)]
+    (landing / "transactions_20240129_0001.csv").write_text(header + "".join(lines))
+    staging = tmp_path / "staging"
+    stream_ingest_feed(spark, str(landing), str(staging), str(tmp_path / "progress"), "transactions", RUN, write_tasks=4)
+    assert read_stream_staging(spark, str(staging), "transactions").count() == 28
+    files = [f.name for f in staging.rglob("part-*.parquet")]
+    assert len(files) == 28
+    assert len({name.split("-")[1] for name in files}) > 1  # the number of the task that wrote it
+
+
 def test_keys_of_a_stored_fact_are_made_after_its_rows_are_dealt_out(spark, tmp_path):
     day = dt.date(2024, 1, 1)
     transactions = spark.createDataFrame(
