@@ -1,10 +1,10 @@
-"""Shuffle partitions that follow the size of the tables read."""
+"""Scan and shuffle partitions that follow the size of the tables read."""
 
 from __future__ import annotations
 
 import pytest
 
-from starledger.session import TARGET_SHUFFLE_PARTITION_BYTES, raise_shuffle_partitions
+from starledger.session import TARGET_SHUFFLE_PARTITION_BYTES, limit_scan_partitions, raise_shuffle_partitions
 from starledger.sources import snapshot
 
 SETTING = "spark.sql.shuffle.partitions"
@@ -31,3 +31,23 @@ def test_reading_a_large_table_raises_the_number(spark, partitions, tmp_path, mo
     monkeypatch.setattr(snapshot, "estimated_size_bytes", lambda table: 30 * TARGET_SHUFFLE_PARTITION_BYTES)
     assert snapshot.read_feed_table(spark, str(tmp_path), "transactions").count() == 1000
     assert partitions() == 30
+
+
+@pytest.fixture
+def scan_bytes(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(8 * TARGET_SHUFFLE_PARTITION_BYTES))
+    yield lambda: int(spark.conf.get(setting))
+    spark.conf.set(setting, before)
+
+
+def test_tasks_read_less_at_once_of_a_large_table(spark, partitions, scan_bytes, tmp_path, monkeypatch):
+    spark.range(1000).write.parquet(str(tmp_path / "txn_feed.parquet"))
+    for times, wanted in ((1, 8), (3, 1)):
+        size = times * spark.sparkContext.defaultParallelism * TARGET_SHUFFLE_PARTITION_BYTES
+        monkeypatch.setattr(snapshot, "estimated_size_bytes", lambda table, size=size: size)
+        assert snapshot.read_feed_table(spark, str(tmp_path), "transactions").count() == 1000
+        assert scan_bytes() == wanted * TARGET_SHUFFLE_PARTITION_BYTES
+    limit_scan_partitions(spark, size, 2 * TARGET_SHUFFLE_PARTITION_BYTES)
+    assert scan_bytes() == TARGET_SHUFFLE_PARTITION_BYTES
