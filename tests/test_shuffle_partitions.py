@@ -35,11 +35,12 @@ def test_reading_a_large_table_raises_the_number(spark, partitions, tmp_path, mo
 
 @pytest.fixture
 def scan_bytes(spark):
-    setting = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(setting)
+    setting, opening = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = {s: spark.conf.get(s) for s in (setting, opening)}
     spark.conf.set(setting, str(8 * TARGET_SHUFFLE_PARTITION_BYTES))
     yield lambda: int(spark.conf.get(setting))
-    spark.conf.set(setting, before)
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 def test_tasks_read_less_at_once_of_a_large_table(spark, partitions, scan_bytes, tmp_path, monkeypatch):
@@ -51,3 +52,15 @@ def test_tasks_read_less_at_once_of_a_large_table(spark, partitions, scan_bytes,
         assert scan_bytes() == wanted * TARGET_SHUFFLE_PARTITION_BYTES
     limit_scan_partitions(spark, size, 2 * TARGET_SHUFFLE_PARTITION_BYTES)
     assert scan_bytes() == TARGET_SHUFFLE_PARTITION_BYTES
+
+
+def test_small_files_still_share_tasks(spark, scan_bytes, tmp_path):
+    spark.range(40).repartition(40).write.parquet(str(tmp_path / "rows"))
+
+    def tasks() -> int:
+        return spark.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions()
+
+    before = tasks()
+    limit_scan_partitions(spark, 1 << 40, 1 << 20)
+    assert scan_bytes() == 1 << 20
+    assert tasks() <= before
